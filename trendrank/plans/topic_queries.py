@@ -82,3 +82,71 @@ def latest_round_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_round_top_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.latest_round_top_videos(_topic(spark, base_dir))
+
+
+def _scored(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.scored_snapshots(_topic(spark, base_dir))
+
+
+def hourly_category_engagement(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.hourly_category_engagement(_scored(spark, base_dir))
+
+
+def sliding_window_category_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.sliding_window_category_scores(_scored(spark, base_dir))
+
+
+def video_trajectories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.video_trajectories(_scored(spark, base_dir))
+
+
+def listing_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.listing_sessions(scoring.live_snapshots(_topic(spark, base_dir)))
+
+
+def duplicate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.duplicate_listings(scoring.live_snapshots(_topic(spark, base_dir)))
+
+
+def counter_regressions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.counter_regressions(scoring.with_deltas(scoring.live_snapshots(_topic(spark, base_dir))))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.late_arrivals(scoring.records(_topic(spark, base_dir)))
+
+
+def producer_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.producer_retries(_topic(spark, base_dir))
+
+
+def collector_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.collector_runs(scoring.records(_topic(spark, base_dir)))
+
+
+def round_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.round_coverage(scoring.records(_topic(spark, base_dir)))
+
+
+def top_videos_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.top_videos_by_day(_scored(spark, base_dir))
+
+
+def first_sightings_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.first_sightings_per_round(scoring.with_deltas(scoring.live_snapshots(_topic(spark, base_dir))))
+
+
+def approx_distinct_videos_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_distinct_videos_daily(scoring.live_snapshots(_topic(spark, base_dir)))
+
+
+def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.approx_score_quantiles(_scored(spark, base_dir))
+
+
+def blended_trend_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.blended_trend_score(_scored(spark, base_dir))
+
+
+def quiet_round_suppression(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.quiet_round_suppression(_scored(spark, base_dir))

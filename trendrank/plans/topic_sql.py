@@ -177,3 +177,115 @@ FROM agg"""
 
 LATEST_TOP_VIDEOS = f"""WITH {_DECODED}{_LATEST}{_LATEST_SCORED},{_TOP.format(src="latest_scored")}
 SELECT round_id, category, CAST(rn AS INTEGER) AS rn, bvid, title, base_score FROM ranked WHERE rn <= 3"""
+
+ENGAGEMENT_BY_CATEGORY_HOUR = f"""WITH {_DECODED}
+SELECT category, date_trunc('hour', collect_ts) AS "hour", count(*) AS "rows", count(DISTINCT bvid) AS videos,
+       sum(weighted_engagement_delta) AS weighted_gain, CAST(sum({_RAW_SUM}) AS BIGINT) AS raw_gain
+FROM scored_log GROUP BY ALL"""
+
+CATEGORY_SCORES_24H_SLIDING_5MIN = f"""WITH {_DECODED},
+slots AS (
+  SELECT category, base_score, CAST(floor(epoch_us(collect_ts) / 300000000) AS BIGINT) - r.range AS slot
+  FROM scored_log CROSS JOIN range(288) AS r
+)
+SELECT to_timestamp(slot * 300) AS window_start, to_timestamp(slot * 300) + INTERVAL 24 HOUR AS window_end,
+       category, count(*) AS cnt, sum(base_score) AS sum_score, sum(base_score) / count(*) AS avg_score
+FROM slots GROUP BY slot, category"""
+
+VIDEO_LIFETIMES = f"""WITH {_DECODED},
+marked AS (
+  SELECT *, first_value(coalesce("view", 0)) OVER (PARTITION BY bvid
+      ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS last_view
+  FROM scored_log WHERE bvid IS NOT NULL
+)
+SELECT bvid, min(collect_ts) AS first_seen, max(collect_ts) AS last_seen, count(*) AS snapshots,
+       count(DISTINCT category) AS categories, count(DISTINCT round_id) AS rounds,
+       any_value(last_view) AS last_view, sum(weighted_engagement_delta) AS weighted_gain
+FROM marked GROUP BY bvid"""
+
+PRESENCE_SESSIONS_15MIN = f"""WITH {_DECODED},
+ordered AS (
+  SELECT bvid, category, collect_ts,
+    CASE WHEN lag(collect_ts) OVER w IS NULL
+           OR epoch_us(collect_ts) - epoch_us(lag(collect_ts) OVER w) > 900000000 THEN 1 ELSE 0 END AS is_start,
+    "timestamp", "partition", "offset"
+  FROM live WHERE bvid IS NOT NULL
+  WINDOW w AS (PARTITION BY bvid, category ORDER BY collect_ts, "timestamp", "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY bvid, category ORDER BY collect_ts, "timestamp", "partition", "offset"
+                                ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM ordered
+)
+SELECT bvid, category, min(collect_ts) AS session_start, max(collect_ts) AS session_end, count(*) AS snapshots
+FROM numbered GROUP BY bvid, category, session_no"""
+
+REPEATED_LISTINGS = f"""WITH {_DECODED}
+SELECT round_id, category, bvid, count(*) AS copies
+FROM live WHERE bvid IS NOT NULL GROUP BY round_id, category, bvid HAVING count(*) > 1"""
+
+FALLING_COUNTERS = f"""WITH {_DECODED},
+pairs AS (
+  SELECT "partition", "offset", bvid, 'view' AS counter, view_delta AS delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'like', like_delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'coin', coin_delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'favorite', favorite_delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'danmaku', danmaku_delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'reply', reply_delta FROM gains WHERE NOT first_sighting
+  UNION ALL SELECT "partition", "offset", bvid, 'share', share_delta FROM gains WHERE NOT first_sighting
+)
+SELECT * FROM pairs WHERE delta < 0"""
+
+LATE_SNAPSHOTS = f"""WITH {_DECODED},
+lagged AS (
+  SELECT "partition", "offset", bvid, epoch_us("timestamp") - epoch_us(collect_ts) AS lag_us
+  FROM records WHERE category IS NOT NULL AND category <> '__MARKER__' AND collect_ts IS NOT NULL
+)
+SELECT "partition", "offset", bvid, lag_us, lag_us > 86400000000 AS expired FROM lagged WHERE lag_us > 3600000000"""
+
+REPEATED_MESSAGE_BYTES = f"""WITH {_DECODED},
+valued AS (
+  SELECT d."partition", d."offset", d."timestamp", d.bvid, t.value,
+         row_number() OVER (PARTITION BY t.value ORDER BY d."timestamp", d."partition", d."offset") AS pos,
+         count(*) OVER (PARTITION BY t.value) AS copies
+  FROM decoded d JOIN txt t ON d."partition" = t."partition" AND d."offset" = t."offset"
+)
+SELECT "partition" AS first_partition, "offset" AS first_offset, bvid, copies FROM valued WHERE pos = 1 AND copies >= 2"""
+
+COLLECTOR_RUNS_FROM_MARKERS = f"""WITH {_DECODED},
+markers AS (
+  SELECT *, CASE WHEN lag(round_id) OVER w IS NULL OR round_id < lag(round_id) OVER w THEN 1 ELSE 0 END AS is_start
+  FROM records WHERE category = '__MARKER__' AND round_id IS NOT NULL AND collect_ts IS NOT NULL
+  WINDOW w AS (ORDER BY collect_ts, "timestamp", "partition", "offset")
+),
+numbered AS (
+  SELECT *, sum(is_start) OVER (ORDER BY collect_ts, "timestamp", "partition", "offset" ROWS UNBOUNDED PRECEDING) AS run_no
+  FROM markers
+)
+SELECT CAST(run_no AS INTEGER) AS run_no, min(round_id) AS first_round_id, max(round_id) AS last_round_id,
+       min(collect_ts) AS started, max(collect_ts) AS ended, count(*) AS markers
+FROM numbered GROUP BY run_no"""
+
+ROUND_COMPLETENESS = f"""WITH {_DECODED}
+SELECT round_id,
+  count(DISTINCT CASE WHEN category IS NOT NULL AND category <> '__MARKER__' THEN category END) AS categories,
+  count(*) FILTER (WHERE category IS NOT NULL AND category <> '__MARKER__') AS snapshots,
+  count(*) FILTER (WHERE category = '__MARKER__') AS markers,
+  min(collect_ts) FILTER (WHERE category IS NOT NULL AND category <> '__MARKER__') AS first_collect_ts,
+  max(collect_ts) FILTER (WHERE category IS NOT NULL AND category <> '__MARKER__') AS last_collect_ts
+FROM records WHERE round_id IS NOT NULL GROUP BY round_id"""
+
+DAILY_TOP10_BY_WEIGHTED_GAIN = f"""WITH {_DECODED},
+daily AS (
+  SELECT CAST(collect_ts AS DATE) AS "day", category, bvid, sum(weighted_engagement_delta) AS weighted_gain
+  FROM scored_log WHERE bvid IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "day", category ORDER BY weighted_gain DESC, bvid) AS rn FROM daily
+)
+SELECT "day", category, CAST(rn AS INTEGER) AS rn, bvid, weighted_gain FROM ranked WHERE rn <= 10"""
+
+FIRST_SIGHTINGS_BY_ROUND = f"""WITH {_DECODED}
+SELECT round_id, count(*) AS "rows", count(*) FILTER (WHERE first_sighting) AS first_sightings,
+       (count(*) FILTER (WHERE first_sighting)) / count(*) AS first_share
+FROM gains WHERE round_id IS NOT NULL GROUP BY round_id"""
