@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.operators import analytics, reports, scoring
-from trendrank.session import use_utc
+from trendrank.session import prepare_session
 from trendrank.sources import messages, tables
 
 
 def _topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return tables.snapshot_messages(spark, base_dir)
 
 

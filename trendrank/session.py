@@ -7,15 +7,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """All instants are UTC; calendar dates, hours and text renderings are computed in UTC."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Session semantics the jobs rely on: instants, calendar dates, hours and text
+    renderings are UTC; a JSON object with a repeated member keeps the last value, as
+    the collector's JSON parser does."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
 def tune(spark: SparkSession) -> SparkSession:
     """Runtime settings for the batch jobs: adaptive execution with skew handling."""
-    use_utc(spark)
+    prepare_session(spark)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
