@@ -28,34 +28,31 @@ def hourly_category_engagement(scored: DataFrame) -> DataFrame:
     )
 
 
-def sliding_window_category_scores(scored: DataFrame, size_seconds: int = 86_400, slide_seconds: int = 300) -> DataFrame:
-    """Scores over windows ``[start, start + size)`` for every start on the slide grid.
-
-    Rather than copying each row into its size/slide windows, rows are first summed per
-    category and slide slot; each window is then a range sum over consecutive slots of
-    that small table, so the work grows with the number of slots, not rows x windows.
-    """
+def slot_totals(scored: DataFrame, slide_seconds: int = 300) -> DataFrame:
+    """Rows and summed score per category and ``slide_seconds`` slot of collection time."""
     slide_us = slide_seconds * MICROS_PER_SECOND
-    span = size_seconds // slide_seconds  # slots per window
-    slots = scored.groupBy(
+    return scored.groupBy(
         "category", F.floor(F.unix_micros(F.col("collect_ts")) / F.lit(slide_us)).alias("slot")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("base_score").alias("s"))
+
+
+def sliding_sums(slots: DataFrame, size_seconds: int = 86_400, slide_seconds: int = 300) -> DataFrame:
+    """Windows ``[start, start + size)`` for every start on the slide grid, from per-slot
+    totals (``category, slot, n, s``): each window is a range sum over ``size / slide``
+    consecutive slots, so work grows with the number of slots, not rows x windows."""
+    slide_us = slide_seconds * MICROS_PER_SECOND
+    span = size_seconds // slide_seconds  # slots per window
     bounds = slots.groupBy("category").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
-    starts = bounds.select(
-        "category", F.explode(F.sequence(F.col("lo") - F.lit(span - 1), F.col("hi"))).alias("slot")
-    )
+    starts = bounds.select("category", F.explode(F.sequence(F.col("lo") - F.lit(span - 1), F.col("hi"))).alias("slot"))
     dense = starts.join(slots, ["category", "slot"], "left")
     w = Window.partitionBy("category").orderBy("slot").rangeBetween(0, span - 1)
     windows = dense.select(
-        "category",
-        "slot",
-        F.sum("n").over(w).alias("cnt"),
-        F.sum("s").over(w).alias("sum_score"),
+        "category", "slot", F.sum("n").over(w).alias("cnt"), F.sum("s").over(w).alias("sum_score")
     ).filter(F.col("cnt") > 0)
-    start = F.timestamp_micros(F.col("slot") * F.lit(slide_us))
+    start_us = F.col("slot") * F.lit(slide_us)
     return windows.select(
-        start.alias("window_start"),
-        F.timestamp_micros(F.col("slot") * F.lit(slide_us) + F.lit(size_seconds * MICROS_PER_SECOND)).alias("window_end"),
+        F.timestamp_micros(start_us).alias("window_start"),
+        F.timestamp_micros(start_us + F.lit(size_seconds * MICROS_PER_SECOND)).alias("window_end"),
         "category",
         F.col("cnt").cast("long").alias("cnt"),
         "sum_score",
@@ -63,6 +60,12 @@ def sliding_window_category_scores(scored: DataFrame, size_seconds: int = 86_400
     )
 
 
+def sliding_window_category_scores(scored: DataFrame, size_seconds: int = 86_400, slide_seconds: int = 300) -> DataFrame:
+    """Category scores over ``size``-long windows sliding every ``slide``: every live
+    snapshot counts in each window holding its collection time."""
+    return sliding_sums(slot_totals(scored, slide_seconds), size_seconds, slide_seconds)
+
+
 def _arrival_key() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
 

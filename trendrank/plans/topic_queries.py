@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendrank.operators import analytics, reports, scoring
+from trendrank.operators import analytics, replay, reports, scoring, state
 from trendrank.session import prepare_session
 from trendrank.sources import messages, tables
 
@@ -150,3 +150,19 @@ def blended_trend_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quiet_round_suppression(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.quiet_round_suppression(_scored(spark, base_dir))
+
+
+def upsert_last_seen_counters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return state.upsert_last_seen_counters(_topic(spark, base_dir), tables.scorer_state(spark, base_dir))
+
+
+def resume_scoring_from_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return state.resume_scoring_from_state(_topic(spark, base_dir), tables.scorer_state(spark, base_dir))
+
+
+def replay_trigger_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replay.replay_trigger_batches(_topic(spark, base_dir))
+
+
+def batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return replay.batch_audit(_topic(spark, base_dir))
