@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendrank.operators import analytics, replay, reports, scoring, state
-from trendrank.session import prepare_session
+from trendrank.plans import jobs
+from trendrank.session import prepare_session, work_dir
 from trendrank.sources import messages, tables
 
 
@@ -166,3 +167,11 @@ def replay_trigger_batches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay.batch_audit(_topic(spark, base_dir))
+
+
+def archive_decoded_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the archive job into a fresh folder of the checkpoint root and returns the
+    date-partitioned history table it wrote."""
+    out = work_dir(spark, "archive_decoded_snapshots")
+    jobs.archive_decoded_snapshots(_topic(spark, base_dir), out)
+    return jobs.read_archive(spark, out)

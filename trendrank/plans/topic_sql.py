@@ -289,3 +289,86 @@ FIRST_SIGHTINGS_BY_ROUND = f"""WITH {_DECODED}
 SELECT round_id, count(*) AS "rows", count(*) FILTER (WHERE first_sighting) AS first_sightings,
        (count(*) FILTER (WHERE first_sighting)) / count(*) AS first_share
 FROM gains WHERE round_id IS NOT NULL GROUP BY round_id"""
+
+_COUNTER_LIST = ("view", "like", "coin", "favorite", "danmaku", "reply", "share")
+
+LAST_SEEN_AFTER_MERGE = f"""WITH {_DECODED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bvid ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM live WHERE bvid IS NOT NULL
+),
+newest AS (
+  SELECT bvid, {", ".join(f'coalesce("{c}", 0) AS "{c}"' for c in _COUNTER_LIST)}, collect_ts AS updated_at
+  FROM ranked WHERE rn = 1
+)
+SELECT coalesce(n.bvid, s.bvid) AS bvid,
+  {", ".join(f'CASE WHEN n.bvid IS NOT NULL AND (s.bvid IS NULL OR n.updated_at > s.updated_at) THEN n."{c}" ELSE s."{c}" END AS "{c}"' for c in _COUNTER_LIST + ("updated_at",))}
+FROM scorer_state s FULL OUTER JOIN newest n ON s.bvid = n.bvid"""
+
+GAINS_FROM_SAVED_STATE = f"""WITH {_DECODED}
+SELECT l."partition", l."offset", l.bvid,
+  {", ".join(f'coalesce(l."{c}", 0) - coalesce(lag(coalesce(l."{c}", 0)) OVER w, s."{c}", 0) AS {c}_delta' for c in _COUNTER_LIST)}
+FROM live l LEFT JOIN scorer_state s ON l.bvid = s.bvid
+WINDOW w AS (PARTITION BY l.bvid ORDER BY l."timestamp", l."partition", l."offset")"""
+
+_BATCHES = """,
+batched AS (SELECT *, to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS batch_start FROM records),
+eligible AS (
+  SELECT * FROM batched
+  WHERE category IS NOT NULL AND category <> '__MARKER__' AND collect_ts IS NOT NULL
+    AND collect_ts >= batch_start + INTERVAL 60 SECOND - INTERVAL 24 HOUR
+),
+chosen AS (SELECT batch_start, count(*) AS passing, max(round_id) AS r FROM eligible GROUP BY batch_start),
+processed AS (SELECT e.* FROM eligible e JOIN chosen c ON e.batch_start = c.batch_start WHERE e.round_id = c.r)"""
+
+TRIGGER_BATCH_LEADERBOARDS = f"""WITH {_DECODED}{_BATCHES},
+pgains AS (
+  SELECT *,
+    {", ".join(f'coalesce("{c}", 0) - coalesce(lag(coalesce("{c}", 0)) OVER w, 0) AS {c}_delta' for c in _COUNTER_LIST)}
+  FROM processed
+  WINDOW w AS (PARTITION BY bvid ORDER BY "timestamp", "partition", "offset")
+),
+pscored AS (
+  SELECT *, CAST(0.05 * view_delta + 1.0 * like_delta + 1.2 * coin_delta + 1.0 * favorite_delta
+         + 1.1 * danmaku_delta + 1.3 * reply_delta + 1.4 * share_delta AS DOUBLE)
+         * power(2.71828, -0.05 * ((epoch_us(batch_start + INTERVAL 60 SECOND) - epoch_us(collect_ts)) / 3600000000.0)) AS base_score
+  FROM pgains
+),
+agg AS (
+  SELECT batch_start, round_id, category, avg(base_score) AS avg_score, CAST(sum({_RAW_SUM}) AS BIGINT) AS sum_delta, count(*) AS cnt
+  FROM pscored GROUP BY batch_start, round_id, category
+)
+SELECT batch_start, round_id,
+  CAST(row_number() OVER (PARTITION BY batch_start, round_id ORDER BY avg_score DESC, category) AS INTEGER) AS "rank",
+  category, avg_score, sum_delta, cnt
+FROM agg"""
+
+TRIGGER_BATCH_AUDIT = f"""WITH {_DECODED}{_BATCHES},
+sizes AS (
+  SELECT to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS batch_start, count(*) AS input_rows
+  FROM raw GROUP BY 1
+),
+spans AS (SELECT batch_start, min(collect_ts) AS min_collect_ts, max(collect_ts) AS max_collect_ts FROM batched GROUP BY 1),
+counted AS (SELECT batch_start, count(*) AS round_rows FROM processed GROUP BY 1)
+SELECT s.batch_start, s.input_rows, p.min_collect_ts, p.max_collect_ts, c.r AS round_id,
+  CASE WHEN c.r IS NOT NULL THEN coalesce(k.round_rows, 0) ELSE 0 END AS round_rows,
+  CASE WHEN c.r IS NOT NULL THEN 'scored' WHEN coalesce(c.passing, 0) = 0 THEN 'no_live_snapshots' ELSE 'no_round_id' END AS outcome
+FROM sizes s LEFT JOIN spans p ON s.batch_start = p.batch_start
+LEFT JOIN chosen c ON s.batch_start = c.batch_start LEFT JOIN counted k ON s.batch_start = k.batch_start"""
+
+DISTINCT_TOPIC_RECORDS = """SELECT DISTINCT ON ("topic", "partition", "offset")
+  "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+FROM snapshot_messages"""
+
+FIRST_SNAPSHOT_PER_VIDEO = f"""WITH {_DECODED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY bvid ORDER BY "timestamp", "partition", "offset") AS rn
+  FROM decoded WHERE category IS NOT NULL AND category <> '__MARKER__' AND bvid IS NOT NULL
+)
+SELECT bvid, "partition", "offset", round_id, category FROM ranked WHERE rn = 1"""
+
+ARCHIVED_RECORDS = f"""WITH {_DECODED}
+SELECT "partition", "offset", "timestamp", bvid, title, pubdate, category, duration, "view", "like", coin,
+       favorite, danmaku, reply, "share", engagement, collect_time, round_id, marker, collect_ts,
+       CAST(collect_ts AS DATE) AS collect_date
+FROM records"""
