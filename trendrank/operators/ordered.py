@@ -12,6 +12,10 @@ to one task. One video can hold a third of all snapshots, so keys with more than
    predecessor; it is taken from the last row of the previous non-empty slice, found on
    a small per-slice table with one row per slice.
 
+The input is written once to the shared checkpoint folder first (when the session has
+one), so the key statistics, the scan and the slice tails read it rather than
+recomputing the input (for the topic, decoding every message again).
+
 Results equal the unsplit window exactly; splitting changes only the work per task.
 """
 
@@ -21,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendrank.config import DEFAULT_SKEW, SkewSettings
+from trendrank.session import materialize
 
 KEY = "_key"
 SLICE = "_slice"
@@ -78,7 +83,7 @@ def with_previous(
     copies of it and are removed; copies carry equal values, so the survivors' previous
     values are unaffected.
     """
-    sliced = add_slices(df, key, order[0], skew)
+    sliced = add_slices(materialize(df), key, order[0], skew)
     w = Window.partitionBy(KEY, SLICE).orderBy(*[F.col(c) for c in order])
     carried = F.struct(*[F.col(v).alias(v) for v in values])
     ordkey = F.struct(*[F.col(c).alias(c) for c in order])
@@ -88,9 +93,10 @@ def with_previous(
             ~F.coalesce(F.col("_prev_ord").eqNullSafe(ordkey), F.lit(False))
         ).drop("_prev_ord")
 
-    # Last row of every slice of a split key, then the previous slice's last row.
+    # Last row of every slice of a split key (a partial aggregate over the hot keys' rows
+    # only, so each task ships one row per slice), then the previous slice's last row.
     tails = (
-        scanned.filter(F.col(SLICES).isNotNull())
+        sliced.filter(F.col(SLICES).isNotNull())
         .groupBy(KEY, SLICE)
         .agg(F.max_by(carried, ordkey).alias("_tail"))
         .withColumn("_tail_prev", F.lag("_tail").over(Window.partitionBy(KEY).orderBy(SLICE)))
@@ -114,7 +120,7 @@ def with_carried(
 ) -> DataFrame:
     """Add ``out_col``: the last non-null ``value`` at or before each row in the key's
     order (a forward fill), carried across time slices of split keys."""
-    sliced = add_slices(df, key, order[0], skew)
+    sliced = add_slices(materialize(df), key, order[0], skew)
     w = Window.partitionBy(KEY, SLICE).orderBy(*[F.col(c) for c in order])
     filled = sliced.withColumn(
         "_fill", F.last(F.col(value), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))

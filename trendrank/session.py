@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
@@ -44,3 +44,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/trendrank/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as a parquet table in the shared checkpoint folder and continue
+    from the written copy. A plan with several branches over it (key statistics, the
+    ordered scan, slice tails) then reads compact, column-pruned stored rows instead of
+    recomputing the input (for the topic, decoding every message again), and the lineage
+    is cut, so a lost executor costs a re-read rather than a recomputation. Without a
+    checkpoint folder (a local session) the plan is left as it is."""
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
