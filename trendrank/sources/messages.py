@@ -53,16 +53,18 @@ def has_value(value: Column) -> Column:
 
 
 def parse_wire(df: DataFrame) -> DataFrame:
-    """Add ``_wire`` (the parsed struct) and ``decoded`` (value is UTF-8 holding one JSON object)."""
+    """Add ``_wire`` (the parsed struct) and ``decoded`` (value is UTF-8 holding one JSON object).
+
+    The parse sits behind a one-element ``explode`` so that filters on ``decoded`` or on
+    wire fields cannot be pushed beneath it and copy the JSON parse into the filter: each
+    message is parsed exactly once.
+    """
     text = value_text(F.col("value"))
     parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    ok = (
-        has_value(F.col("value"))
-        & F.is_valid_utf8(text)
-        & parsed.isNotNull()
-        & parsed.getField(_CORRUPT).isNull()
-    )
-    return df.withColumn("_wire", parsed).withColumn("decoded", F.coalesce(ok, F.lit(False)))
+    with_wire = df.select("*", F.explode(F.array(parsed)).alias("_wire"))
+    wire = F.col("_wire")
+    ok = has_value(F.col("value")) & F.is_valid_utf8(text) & wire.isNotNull() & wire.getField(_CORRUPT).isNull()
+    return with_wire.withColumn("decoded", F.coalesce(ok, F.lit(False)))
 
 
 def decode(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:

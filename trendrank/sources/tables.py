@@ -74,16 +74,26 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a table that arrives in fewer splits than the cluster has cores
+    (a few large row groups). Large inputs already have more splits than cores and pass
+    through unchanged; decoding the topic is CPU-bound, so this pays off for small ones."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def snapshot_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "snapshot_messages")
+    return spread(read_table(spark, base_dir, "snapshot_messages"))
 
 
 def listing_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "listing_responses")
+    return spread(read_table(spark, base_dir, "listing_responses"))
 
 
 def detail_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "detail_responses")
+    return spread(read_table(spark, base_dir, "detail_responses"))
 
 
 def video_categories(spark: SparkSession, base_dir: str) -> DataFrame:
