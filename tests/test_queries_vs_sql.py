@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement returns the same rows as that SQL (run on
+"""Every query with an SQL statement of its result returns the same rows as that SQL (run on
 DuckDB over the same tables), on the small tables and on the odd ones (nulls, repeated
 rows, repeated keys)."""
 
@@ -46,6 +46,7 @@ CASES = [
     (tq.round_coverage, tsql.ROUND_COMPLETENESS),
     (tq.top_videos_by_day, tsql.DAILY_TOP10_BY_WEIGHTED_GAIN),
     (tq.first_sightings_per_round, tsql.FIRST_SIGHTINGS_BY_ROUND),
+    (tq.category_momentum, tsql.CATEGORY_SCORE_CHANGE_BY_ROUND),
     (tq.upsert_last_seen_counters, tsql.LAST_SEEN_AFTER_MERGE),
     (tq.resume_scoring_from_state, tsql.GAINS_FROM_SAVED_STATE),
     (tq.replay_trigger_batches, tsql.TRIGGER_BATCH_LEADERBOARDS),

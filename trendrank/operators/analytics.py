@@ -310,3 +310,21 @@ def live_records(raw: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) ->
 def decoded_records(raw: DataFrame) -> DataFrame:
     return with_collect_ts(decode(raw, keep=("topic", "partition", "offset", "timestamp")))
 
+
+
+def category_momentum(scored: DataFrame) -> DataFrame:
+    """Per category and round: the average trend score, the average in the category's
+    previous round (rounds ordered by their earliest collection time, then round id), and
+    the change between them, to spot categories heating up or cooling down.
+
+    The ordered window runs over the per-round, per-category summary, whose size grows
+    with the number of rounds, not with the number of snapshots."""
+    summary = scored.groupBy("round_id", "category").agg(
+        F.min("collect_ts").alias("round_start"), F.avg("base_score").alias("avg_score")
+    )
+    w = Window.partitionBy("category").orderBy(F.col("round_start"), F.col("round_id").asc_nulls_first())
+    return (
+        summary.withColumn("prev_avg_score", F.lag("avg_score").over(w))
+        .withColumn("momentum", F.col("avg_score") - F.col("prev_avg_score"))
+        .select("round_id", "category", "round_start", "avg_score", "prev_avg_score", "momentum")
+    )

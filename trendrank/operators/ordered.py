@@ -75,15 +75,17 @@ def with_previous(
     prefix: str = "prev_",
     drop_copies: bool = False,
     skew: SkewSettings = DEFAULT_SKEW,
+    stage: bool = True,
 ) -> DataFrame:
     """Add ``prev_<v>`` for each value column: the value on the key's previous row in
     ``order``, and ``has_prev``. ``order[0]`` must be a timestamp.
 
     With ``drop_copies``, rows whose whole ordering tuple equals the previous row's are
     copies of it and are removed; copies carry equal values, so the survivors' previous
-    values are unaffected.
+    values are unaffected. ``stage=False`` skips writing the input first (for inputs that
+    are already stored rows).
     """
-    sliced = add_slices(materialize(df), key, order[0], skew)
+    sliced = add_slices(materialize(df) if stage else df, key, order[0], skew)
     w = Window.partitionBy(KEY, SLICE).orderBy(*[F.col(c) for c in order])
     carried = F.struct(*[F.col(v).alias(v) for v in values])
     ordkey = F.struct(*[F.col(c).alias(c) for c in order])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.config import COUNTERS, DEFAULT_SCORING, DEFAULT_SKEW, ScoringSettings, SkewSettings
-from trendrank.functions.scoring import DELTA_COLUMNS, delta_col, raw_delta_sum, weighted_sum
+from trendrank.functions.scoring import DELTA_COLUMNS, delta_col, weighted_sum
 from trendrank.functions.times import MICROS_PER_HOUR, decay_factor, hours_between
 from trendrank.operators.ordered import null_safe_key, with_previous
 from trendrank.sources.messages import ARRIVAL_ORDER, decode, is_snapshot, with_collect_ts
@@ -37,13 +37,18 @@ def is_live(settings: ScoringSettings = DEFAULT_SCORING) -> Column:
 
 def live_snapshots(raw: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Live snapshots with arrival position and the fields scoring needs (copies kept)."""
-    return records(raw).filter(is_live(settings)).select("partition", "offset", "timestamp", *LIVE_FIELDS)
+    return live_from_records(records(raw), settings)
+
+
+def live_from_records(recs: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
+    return recs.filter(is_live(settings)).select("partition", "offset", "timestamp", *LIVE_FIELDS)
 
 
 def with_deltas(
     live: DataFrame,
     baseline: DataFrame | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
+    stage: bool = True,
 ) -> DataFrame:
     """Add the seven ``<counter>_delta`` columns and ``first_sighting``; remove copies.
 
@@ -71,6 +76,7 @@ def with_deltas(
         values,
         drop_copies=True,
         skew=skew,
+        stage=stage,
     )
     scanned = scanned.filter(~F.col("_baseline"))
     out = scanned.select(
@@ -155,6 +161,3 @@ def trend_scores(raw: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, sk
         "partition", "offset", "bvid", "category", "round_id", "weighted_engagement_delta", "decay_factor", "base_score"
     )
 
-
-def raw_gain() -> Column:
-    return raw_delta_sum()

@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the collector queries over landed responses, used by
-the tests as an independent statement of what each query returns. Tables are views under
+"""What each collector query returns, stated as SQL (DuckDB dialect) over the landed
+responses; the tests run these statements as an independent check of the queries. Tables are views under
 their own names (``listing_responses``, ``detail_responses``, ``video_categories``)."""
 
 from __future__ import annotations

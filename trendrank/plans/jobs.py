@@ -28,9 +28,12 @@ ARCHIVE_COLUMNS = (
 
 
 def overwrite_partitions(df: DataFrame, path: str, partitions: list[str], sort: list[str] | None = None) -> None:
-    """Replace the partitions present in ``df`` under ``path``; others stay untouched."""
-    if sort:
-        df = df.repartition(*[F.col(p) for p in partitions]).sortWithinPartitions(*partitions, *sort)
+    """Replace the partitions present in ``df`` under ``path``; others stay untouched.
+
+    Each task sorts its own rows by the partition columns (then ``sort``) and writes one
+    file per partition value it holds, so no single task ever receives a whole date or
+    round, however large; files within a partition are sorted."""
+    df = df.sortWithinPartitions(*partitions, *(sort or []))
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
@@ -128,7 +131,7 @@ def ingest_new_passes(
     zero / non-zero counts and rows per round and category; then records the passes.
 
     Outputs are partitioned by collector and round, so reprocessing a pass after a crash
-    replaces its own partitions. Returns the accepted snapshots of the new passes.
+    replaces its own partitions. Returns the message table (all passes ingested so far).
     """
     spark = listings.sparkSession
     ledger_path = f"{out_dir}/ledger"

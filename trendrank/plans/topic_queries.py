@@ -175,3 +175,7 @@ def archive_decoded_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "archive_decoded_snapshots")
     jobs.archive_decoded_snapshots(_topic(spark, base_dir), out)
     return jobs.read_archive(spark, out)
+
+
+def category_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.category_momentum(_scored(spark, base_dir))

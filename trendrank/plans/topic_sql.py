@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) for the topic queries, used by the tests as an
-independent statement of what each query returns. Tables are views under their own
+"""What each topic query returns, stated as SQL (DuckDB dialect); the tests run these
+statements as an independent check of the queries. Tables are views under their own
 names (``snapshot_messages``, ``scorer_state``)."""
 
 from __future__ import annotations
@@ -372,3 +372,13 @@ SELECT "partition", "offset", "timestamp", bvid, title, pubdate, category, durat
        favorite, danmaku, reply, "share", engagement, collect_time, round_id, marker, collect_ts,
        CAST(collect_ts AS DATE) AS collect_date
 FROM records"""
+
+CATEGORY_SCORE_CHANGE_BY_ROUND = f"""WITH {_DECODED},
+summary AS (
+  SELECT round_id, category, min(collect_ts) AS round_start, avg(base_score) AS avg_score
+  FROM scored_log GROUP BY round_id, category
+)
+SELECT round_id, category, round_start, avg_score,
+       lag(avg_score) OVER w AS prev_avg_score, avg_score - lag(avg_score) OVER w AS momentum
+FROM summary
+WINDOW w AS (PARTITION BY category ORDER BY round_start, round_id NULLS FIRST)"""
