@@ -48,7 +48,8 @@ def normalize_many(values: Column, parse_suffixes: bool = True) -> Column:
 
     The rules run as three chained ``transform`` stages so each intermediate (trimmed
     text, suffix unit, cleaned digits) is computed once per value and the plan holds one
-    copy of the parser however many values an item has.
+    copy of the parser however many values an item has. Text work (regular expressions)
+    only runs for values that are JSON text; numbers skip it.
     """
     typed = F.transform(
         values,
@@ -57,7 +58,7 @@ def normalize_many(values: Column, parse_suffixes: bool = True) -> Column:
             variant_type(v).alias("t"),
             F.try_variant_get(v, "$", "bigint").alias("num"),
             F.try_variant_get(v, "$", "boolean").alias("flag"),
-            F.regexp_replace(F.try_variant_get(v, "$", "string"), _EDGE_SPACE, "").alias("s"),
+            F.when(variant_type(v) == "STRING", F.regexp_replace(F.try_variant_get(v, "$", "string"), _EDGE_SPACE, "")).alias("s"),
         ),
     )
     split = F.transform(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trendrank.config import COUNTER_ALIASES, COUNTERS, DEFAULT_COLLECTOR, CollectorSettings
 from trendrank.functions.counters import normalize_counter, normalize_many
 from trendrank.functions.times import MICROS_PER_SECOND
+from trendrank.session import materialize
 
 ITEM_KEY = ("response_id", "position")
 
@@ -199,6 +200,8 @@ def repaired_counters(
     (when enabled), then aliases (when enabled), each only for items still zero."""
     counted = with_stat_counters(items, settings.parse_suffixes)
     if settings.stat_details or settings.view_details:
+        # The items feed the as-of match, the budget and both backfills: store them once.
+        counted = materialize(counted, "listing-items")
         empty = items.sparkSession.createDataFrame([], _DETAIL_SCHEMA)
         stats = stat_details if settings.stat_details and stat_details is not None else empty
         views = view_details if settings.view_details and view_details is not None else empty

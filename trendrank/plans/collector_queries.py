@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendrank.config import CODE_DEFAULT_COLLECTOR, COUNTERS, DEFAULT_COLLECTOR
 from trendrank.functions.counters import normalize_duration, publish_time
 from trendrank.operators import ingest, repair
-from trendrank.session import prepare_session
+from trendrank.session import materialize, prepare_session
 from trendrank.sources import responses, tables
 
 ITEM_KEY = ("response_id", "position")
@@ -152,7 +152,7 @@ def fresh_detail_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _budgeted(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = repair.with_stat_counters(_items(spark, base_dir))
+    items = materialize(repair.with_stat_counters(_items(spark, base_dir)), "listing-items")
     details = _details(spark, base_dir)
     return repair.detail_budget(items, responses.stat_details(details), responses.view_details(details), CODE_DEFAULT_COLLECTOR)
 

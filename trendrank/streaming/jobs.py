@@ -126,7 +126,9 @@ def round_report_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
 
     The batch's scored rows land under ``scored/round_id=R/batch_id=B`` (a replayed batch
     overwrites its own folders), then every round the batch touched is re-ranked from all
-    of its scored rows and its report partitions are replaced.
+    of its scored rows and its report partitions are replaced. A micro-batch is bounded
+    by the trigger size, so its rows are grouped by round before writing: one file per
+    round and batch.
     """
     scored_path = f"{out_dir}/scored"
 
@@ -137,14 +139,14 @@ def round_report_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
         try:
             if scored.isEmpty():
                 return
-            _overwrite_partitions(scored, scored_path, ["round_id", "batch_id"])
+            _overwrite_partitions(scored.repartition("round_id"), scored_path, ["round_id", "batch_id"])
             touched = scored.select("round_id").distinct()
             history = spark.read.parquet(scored_path).withColumn("round_id", F.col("round_id").cast("bigint"))
             rows = history.join(touched, history["round_id"].eqNullSafe(touched["round_id"]), "left_semi")
             board = reports.category_leaderboard(rows).select(*reports.CATEGORY_REPORT_COLUMNS)
             top = reports.top_videos(rows, settings.top_n).select(*reports.TOP_VIDEO_COLUMNS)
-            _overwrite_partitions(board, f"{out_dir}/round_category_reports", ["round_id"])
-            _overwrite_partitions(top, f"{out_dir}/round_top_videos", ["round_id"])
+            _overwrite_partitions(board.repartition("round_id"), f"{out_dir}/round_category_reports", ["round_id"])
+            _overwrite_partitions(top.repartition("round_id"), f"{out_dir}/round_top_videos", ["round_id"])
         finally:
             scored.unpersist()
 
