@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendrank.config import COUNTERS, DEFAULT_SCORING, DEFAULT_SKEW, MARKER_CATEGORY, ScoringSettings, SkewSettings
+from trendrank.config import COUNTERS, DEFAULT_SKEW, MARKER_CATEGORY, SkewSettings
 from trendrank.functions.scoring import raw_delta_sum
 from trendrank.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_hour
-from trendrank.operators import scoring
 from trendrank.operators.ordered import null_safe_key, with_carried, with_previous
-from trendrank.sources.messages import ARRIVAL_ORDER, decode, distinct_records, is_snapshot, with_collect_ts
+from trendrank.sources.messages import ARRIVAL_ORDER, decode, distinct_records, is_snapshot
 
 
 def hourly_category_engagement(scored: DataFrame) -> DataFrame:
@@ -303,15 +302,6 @@ def suppress_quiet_rounds(report: DataFrame, decisions: DataFrame) -> DataFrame:
     return report.join(loud, report["round_id"].eqNullSafe(loud["round_id"]), "left_semi")
 
 
-def live_records(raw: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
-    return scoring.live_snapshots(raw, settings)
-
-
-def decoded_records(raw: DataFrame) -> DataFrame:
-    return with_collect_ts(decode(raw, keep=("topic", "partition", "offset", "timestamp")))
-
-
-
 def category_momentum(scored: DataFrame) -> DataFrame:
     """Per category and round: the average trend score, the average in the category's
     previous round (rounds ordered by their earliest collection time, then round id), and

@@ -152,13 +152,6 @@ def validate_snapshots(built: DataFrame) -> DataFrame:
     return built.withColumn("reject_reason", reject_reason())
 
 
-def accepted(validated: DataFrame, settings: CollectorSettings = DEFAULT_COLLECTOR) -> DataFrame:
-    kept = validated.filter(F.col("reject_reason").isNull())
-    if settings.drop_zero:
-        kept = kept.filter(~F.col("is_zero"))
-    return kept
-
-
 def ingest_snapshots(
     listings: DataFrame,
     categories: DataFrame,

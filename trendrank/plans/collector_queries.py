@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.config import CODE_DEFAULT_COLLECTOR, COUNTERS, DEFAULT_COLLECTOR
+from trendrank.config import CODE_DEFAULT_COLLECTOR, DEFAULT_COLLECTOR
 from trendrank.functions.counters import normalize_duration, publish_time
 from trendrank.operators import ingest, repair
 from trendrank.session import materialize, prepare_session
