@@ -191,8 +191,8 @@ def first_seen_videos(accepted_rows: DataFrame) -> DataFrame:
 def round_markers(listings: DataFrame) -> DataFrame:
     """One end-of-round control row per collector pass, timed at the pass's last fetch
     (whole seconds, UTC text)."""
-    distinct = listings.dropDuplicates(["response_id"])
-    last = distinct.groupBy("collector_id", "pass_started_at").agg(F.max("fetched_at").alias("last_fetch"))
+    # Copies of a response carry the same fetch time, so the maximum needs no de-duplication.
+    last = listings.groupBy("collector_id", "pass_started_at").agg(F.max("fetched_at").alias("last_fetch"))
     text = F.date_format(F.col("last_fetch"), "yyyy-MM-dd HH:mm:ss")
     rid = F.col("round_id").cast("string")
     return with_rounds(last, listings).select(
@@ -307,14 +307,17 @@ def listing_response_health(listings: DataFrame, limit: int = 60) -> DataFrame:
     """Per collector pass: responses landed, succeeded and failed, items held by the
     successful ones, and items beyond the listing limit. Sizes come from array lengths,
     so no item is exploded."""
-    parsed = responses.parsed_responses(listings)
+    doc = responses.strict_document(F.col("body"))
+    parsed = listings.withColumn("doc", doc).withColumn("ok", responses.succeeded(F.col("doc")))
     hot = F.col("mode") == F.lit("hot")
     arr = F.when(hot, F.try_variant_get(F.col("doc"), "$.data", "array<variant>")).otherwise(
         F.try_variant_get(F.col("doc"), "$.data.archives", "array<variant>")
     )
     n = F.when(F.col("ok"), F.coalesce(F.size(arr), F.lit(0))).otherwise(F.lit(0))
     n = F.greatest(n, F.lit(0))
-    per = parsed.select("collector_id", "pass_started_at", "ok", n.alias("n"))
+    # Each response is reduced to a few small facts before copies are removed, so bodies
+    # are never shuffled.
+    per = parsed.select("response_id", "collector_id", "pass_started_at", "ok", n.alias("n")).dropDuplicates(["response_id"])
     agg = per.groupBy("collector_id", "pass_started_at").agg(
         F.count(F.lit(1)).alias("responses"),
         F.count_if(F.col("ok")).alias("ok"),
