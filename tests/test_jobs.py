@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from trendrank.plans import jobs, topic_sql
 from trendrank.session import prepare_session
-from trendrank.sources import tables
+from trendrank.sources import messages, tables
 from trendrank.streaming.jobs import latest_round_writer
 
 
@@ -88,3 +88,21 @@ def test_latest_round_writer_carries_state(spark, data_root, scratch_dir):
     assert set(r.batch_id for r in reports.select("batch_id").distinct().collect()) <= {0, 1}
     state = spark.read.parquet(f"{scratch_dir}/last_seen")
     assert state.filter("version = 1").count() >= state.filter("version = 0").count()
+
+
+def test_message_log_is_published_in_sequence(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.001")
+    prepare_session(spark)
+    out = f"{scratch_dir}/log"
+    jobs.publish_message_log(tables.listing_responses(spark, base), tables.video_categories(spark, base), out, partitions=3)
+    files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
+    seen = []
+    for f in files:
+        seen.extend((r.collector_id, r.seq) for r in spark.read.parquet(os.path.join(out, f)).collect())
+    assert seen == sorted(seen) and len(seen) == len(set(seen)) > 0
+    decoded = messages.decode(spark.read.parquet(out).withColumns(
+        {"partition": F.lit(0), "offset": F.col("seq"), "timestamp": F.current_timestamp()}
+    ), keep=("seq",))
+    markers = decoded.filter(F.col("marker") == "ROUND_END")
+    assert markers.count() == tables.listing_responses(spark, base).select("collector_id", "pass_started_at").distinct().count()
+    assert decoded.count() == spark.read.parquet(out).count()

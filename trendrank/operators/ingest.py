@@ -272,6 +272,23 @@ def encode_messages(ingested: DataFrame) -> DataFrame:
     return ingested.select("response_id", "position", encode_value(ingested).alias("value"))
 
 
+def encode_marker_value() -> Column:
+    """A round marker as its wire message: the snapshot members with zero counters and
+    ``duration``, the marker's own text times, then ``marker``."""
+    parts = []
+    for i, name in enumerate((*WIRE_ORDER, "marker")):
+        if name in ("bvid", "title", "pubdate", "category", "collect_time", "marker"):
+            rendered = _json_value(F.col(name))
+        elif name == "round_id":
+            rendered = F.col("round_id").cast("string")
+        else:
+            rendered = F.lit("0")
+        parts.append(F.lit(("{" if i == 0 else ", ") + f'"{name}": '))
+        parts.append(rendered)
+    parts.append(F.lit("}"))
+    return F.concat(*parts)
+
+
 def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
     """Per collector, snapshots and markers in one sequence: rounds ascending; in a round,
     snapshots by category order then position, and the marker last.
@@ -281,7 +298,14 @@ def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
     per-round count table.
     """
     snaps = ingested.select(
-        "collector_id", "round_id", "bvid", "category", F.lit(False).alias("is_marker"), "category_order", "position"
+        "collector_id",
+        "round_id",
+        "bvid",
+        "category",
+        F.lit(False).alias("is_marker"),
+        "category_order",
+        "position",
+        encode_value(ingested).alias("value"),
     )
     marks = markers.select(
         "collector_id",
@@ -291,6 +315,7 @@ def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
         F.lit(True).alias("is_marker"),
         F.lit(None).cast("int").alias("category_order"),
         F.lit(None).cast("int").alias("position"),
+        encode_marker_value().alias("value"),
     )
     rows = snaps.unionByName(marks)
     within = Window.partitionBy("collector_id", "round_id").orderBy("is_marker", "category_order", "position")
@@ -299,7 +324,13 @@ def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
     offsets = sized.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     numbered = rows.withColumn("idx", F.row_number().over(within)).join(offsets, ["collector_id", "round_id"])
     return numbered.select(
-        "collector_id", (F.col("base") + F.col("idx")).cast("bigint").alias("seq"), "round_id", "bvid", "category", "is_marker"
+        "collector_id",
+        (F.col("base") + F.col("idx")).cast("bigint").alias("seq"),
+        "round_id",
+        "bvid",
+        "category",
+        "is_marker",
+        "value",
     )
 
 

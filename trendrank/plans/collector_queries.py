@@ -132,7 +132,8 @@ def encode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_log(spark: SparkSession, base_dir: str) -> DataFrame:
     listings = _listings(spark, base_dir)
     rows = ingest.ingest_snapshots(listings, _categories(spark, base_dir))
-    return ingest.message_log(rows, ingest.round_markers(listings))
+    log = ingest.message_log(rows, ingest.round_markers(listings))
+    return log.select("collector_id", "seq", "round_id", "bvid", "category", "is_marker")
 
 
 def stat_details(spark: SparkSession, base_dir: str) -> DataFrame:

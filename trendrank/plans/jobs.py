@@ -167,3 +167,22 @@ def ingest_new_passes(
         return spark.read.parquet(f"{out_dir}/messages")
     finally:
         built.unpersist()
+
+
+def publish_message_log(
+    listings: DataFrame,
+    categories: DataFrame,
+    out_dir: str,
+    settings: CollectorSettings = DEFAULT_COLLECTOR,
+    partitions: int | None = None,
+) -> None:
+    """Write every collector's messages (accepted snapshots and round markers, encoded) to
+    ``out_dir`` in sequence order: range-partitioned by (collector, seq), so file order and
+    the order within each file follow the sequence. Values are UTF-8 bytes, as on the topic."""
+    rows = ingest.ingest_snapshots(listings, categories, settings)
+    log = ingest.message_log(rows, ingest.round_markers(listings))
+    out = log.select("collector_id", "seq", "round_id", F.col("value").cast("binary").alias("value"))
+    n = partitions or out.sparkSession.sparkContext.defaultParallelism
+    out.repartitionByRange(n, "collector_id", "seq").sortWithinPartitions("collector_id", "seq").write.mode(
+        "overwrite"
+    ).parquet(out_dir)
