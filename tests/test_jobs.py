@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from trendrank.operators import scoring
 from trendrank.plans import jobs, topic_sql
 from trendrank.session import prepare_session
 from trendrank.sources import messages, tables
@@ -23,6 +24,8 @@ def test_archive_rerun_is_idempotent(spark, data_root, scratch_dir):
     assert_same(jobs.read_archive(spark, scratch_dir), base, topic_sql.ARCHIVED_RECORDS)
     quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert quarantined.count() == quarantined.select("partition", "offset").distinct().count() > 0
+    scored = scoring.scored_from_archive(jobs.read_archive(spark, scratch_dir)).select(*scoring.SCORE_LOG_COLUMNS)
+    assert_same(scored, base, topic_sql.SCORED_SNAPSHOT_LOG)
 
 
 def test_round_reports_rerun_replaces_rounds(spark, data_root, scratch_dir):

@@ -115,6 +115,16 @@ def scored_snapshots(
     return with_scores(with_deltas(live_snapshots(raw, settings), baseline, skew), settings)
 
 
+def scored_from_archive(
+    archive: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, skew: SkewSettings = DEFAULT_SKEW
+) -> DataFrame:
+    """Score from the decoded history table written by the archive job instead of the raw
+    topic: the JSON is not decoded again, the input is already stored columnar rows (so it
+    is not staged again), and filters on ``collect_date`` prune whole partitions."""
+    live = live_from_records(archive, settings)
+    return with_scores(with_deltas(live, None, skew, stage=False), settings)
+
+
 SCORE_LOG_COLUMNS = (
     "partition",
     "offset",

@@ -61,9 +61,12 @@ def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str, max_offs
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
-def distinct_stream(stream: DataFrame, copy_horizon: str = "7 days") -> DataFrame:
-    """Each (topic, partition, offset) once. Copies carry the same append time, so state
-    only needs to remember keys within ``copy_horizon`` of the newest append time."""
+def distinct_stream(stream: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
+    """Each (topic, partition, offset) once. Copies carry the same append time and append
+    times rise with offsets in every partition, so state only remembers keys within
+    ``copy_horizon`` of the newest append time seen: the horizon must cover how far one
+    partition may lag behind another when read. A copy arriving later than that is older
+    than the watermark and is dropped, which is also what de-duplication wants."""
     return stream.withWatermark("timestamp", copy_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
 
 
@@ -80,12 +83,12 @@ def land_message_stream(
     return _start(distinct_stream(stream), sink, checkpoint, available_now, trigger_seconds, "land_message_stream")
 
 
-def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "7 days") -> DataFrame:
+def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "1 hour") -> DataFrame:
     recs = with_collect_ts(decode(distinct_stream(stream, copy_horizon), keep=("partition", "offset", "timestamp")))
     return recs.filter(scoring.is_live(settings)).select("partition", "offset", "timestamp", *scoring.LIVE_FIELDS)
 
 
-def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "7 days") -> DataFrame:
+def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "1 hour") -> DataFrame:
     """Live snapshots with gains against each video's last counters, kept as keyed state
     that survives restarts and never expires."""
     return live_stream(stream, settings, copy_horizon).groupBy("bvid").applyInPandasWithState(
