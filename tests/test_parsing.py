@@ -206,3 +206,19 @@ def test_strict_response_bodies(spark):
     listings = spark.createDataFrame(rows, LISTING_SCHEMA)
     kept = {r.response_id for r in responses.successful_responses(listings).collect()}
     assert kept == {0, 1, 8}
+
+
+def test_strict_time_decays_only_plain_times(spark):
+    from trendrank.config import ScoringSettings
+    from trendrank.operators.scoring import with_scores
+
+    arrived = dt.datetime(2025, 1, 1, 12)
+    collected = dt.datetime(2025, 1, 1, 10)
+    rows = [("2025-01-01 10:00:00", collected, arrived), ("2025-01-01 10:00:00.457000+00:00", collected, arrived)]
+    df = spark.createDataFrame(rows, "collect_time string, collect_ts timestamp, timestamp timestamp")
+    for c in COUNTERS:
+        df = df.withColumn(f"{c}_delta", F.lit(1).cast("bigint"))
+    strict = [round(r.decay_factor, 6) for r in with_scores(df, ScoringSettings(strict_time=True)).collect()]
+    lenient = [round(r.decay_factor, 6) for r in with_scores(df, ScoringSettings()).collect()]
+    assert strict == [0.904837, 1.0]
+    assert lenient == [0.904837, 0.904837]

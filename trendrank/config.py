@@ -54,6 +54,9 @@ class ScoringSettings:
     retention_hours: int = 24
     top_n: int = 3
     marker_category: str = MARKER_CATEGORY
+    # Decay only from collection times written exactly as "YYYY-MM-DD HH:MM:SS" (a "T"
+    # separator allowed); any other form counts as collected at scoring time (factor 1).
+    strict_time: bool = False
 
 
 @dataclass(frozen=True)

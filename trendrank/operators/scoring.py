@@ -17,7 +17,10 @@ from trendrank.functions.times import MICROS_PER_HOUR, decay_factor, hours_betwe
 from trendrank.operators.ordered import null_safe_key, with_previous
 from trendrank.sources.messages import ARRIVAL_ORDER, decode, is_snapshot, with_collect_ts
 
-LIVE_FIELDS = ("bvid", "title", "category", "round_id", "collect_ts", *COUNTERS)
+LIVE_FIELDS = ("bvid", "title", "category", "round_id", "collect_time", "collect_ts", *COUNTERS)
+
+# The only collection-time form accepted when ``ScoringSettings.strict_time`` is set.
+STRICT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 
 
 def records(raw: DataFrame) -> DataFrame:
@@ -97,6 +100,8 @@ def with_scores(df: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, as_o
     """
     until = F.col("timestamp") if as_of is None else as_of
     hours = hours_between(until, F.col("collect_ts"))
+    if settings.strict_time and "collect_time" in df.columns:
+        hours = F.when(F.col("collect_time").rlike(STRICT_TIME_PATTERN), hours).otherwise(F.lit(0.0))
     return (
         df.withColumn("weighted_engagement_delta", weighted_sum(settings.weights))
         .withColumn("hours", hours)

@@ -179,6 +179,8 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
 
     Last-seen counters are a table versioned by batch id: batch ``B`` reads the newest
     version below ``B`` and writes version ``B``, so a replayed batch sees the same state.
+    Each batch also writes one audit row (decoded rows, collection-time range, chosen
+    round, its rows and the outcome: scored, no_live_snapshots or no_round_id).
     """
     state_path = f"{out_dir}/last_seen"
 
@@ -199,8 +201,8 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
             as_of = recs.agg(F.max("timestamp")).scalar()
             kept = reports.within_retention_at(recs, as_of, settings)
             snaps = drop_markers(kept, settings.marker_category)
-            top_round = snaps.agg(F.max("round_id")).scalar()
-            current = snaps.filter(F.col("round_id") == top_round).select(
+            top_round = snaps.agg(F.max("round_id")).first()[0]
+            current = snaps.filter(F.col("round_id") == F.lit(top_round)).select(
                 "partition", "offset", "timestamp", *scoring.LIVE_FIELDS
             )
             saved = previous_state(spark, batch_id)
@@ -209,6 +211,24 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
             scored = scoring.with_scores(deltas, settings, as_of=as_of)
             board = reports.category_leaderboard(scored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _overwrite_partitions(board.select("batch_id", *reports.CATEGORY_REPORT_COLUMNS), f"{out_dir}/reports", ["batch_id"])
+            audit = recs.agg(
+                F.count(F.lit(1)).alias("decoded_rows"),
+                F.min("collect_ts").alias("min_collect_ts"),
+                F.max("collect_ts").alias("max_collect_ts"),
+            ).select(
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+                "decoded_rows",
+                "min_collect_ts",
+                "max_collect_ts",
+                F.lit(top_round).cast("bigint").alias("round_id"),
+                F.lit(current.count()).cast("bigint").alias("round_rows"),
+            )
+            outcome = (
+                F.when(F.col("round_id").isNotNull(), F.lit("scored"))
+                .when(F.lit(snaps.isEmpty()), F.lit("no_live_snapshots"))
+                .otherwise(F.lit("no_round_id"))
+            )
+            _overwrite_partitions(audit.withColumn("outcome", outcome), f"{out_dir}/audit", ["batch_id"])
             observed = state.last_observed(current)
             base = saved if saved is not None else spark.createDataFrame([], observed.schema)
             merged = state.upsert_last_seen(base, observed).withColumn("version", F.lit(batch_id).cast("bigint"))
@@ -262,3 +282,14 @@ def sliding_from_slots(slots: DataFrame, size_seconds: int = 86_400, slide_secon
         "category", F.floor(F.unix_micros(F.col("slot_start")) / F.lit(slide_us)).alias("slot"), "n", "s"
     )
     return sliding_sums(indexed, size_seconds, slide_seconds)
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap: str, topic: str, key: str | None = "bvid") -> None:
+    """Append encoded messages (a ``value`` column of UTF-8 JSON) to a Kafka topic, keyed
+    by video id so each video's messages stay in one partition and offsets keep their
+    order. ``key=None`` publishes unkeyed messages."""
+    out = messages.select(
+        (F.col(key).cast("binary") if key else F.lit(None).cast("binary")).alias("key"),
+        F.col("value").cast("binary").alias("value"),
+    )
+    out.write.format("kafka").option("kafka.bootstrap.servers", bootstrap).option("topic", topic).save()
