@@ -40,6 +40,24 @@ def null_safe_key(*cols: Column) -> Column:
     return parts[0] if len(parts) == 1 else F.to_json(F.array(*parts))
 
 
+def _stage(df: DataFrame, stage: bool, skew: SkewSettings) -> tuple[DataFrame, bool]:
+    """Store the input (when asked and possible) and say whether it may hold a hot key.
+
+    A freshly stored parquet table's row count comes from file footers; when the whole
+    input has at most ``hot_rows`` rows no key can exceed it, so the hot-key statistics
+    and slice tails are skipped with the same result."""
+    if not stage:
+        return df, True
+    stored = materialize(df)
+    if stored is df:
+        return df, True
+    return stored, stored.count() > skew.hot_rows
+
+
+def _unsliced(df: DataFrame, key: Column) -> DataFrame:
+    return df.withColumn(KEY, key).withColumn(SLICE, F.lit(0).cast("long")).withColumn(SLICES, F.lit(None).cast("long"))
+
+
 def add_slices(df: DataFrame, key: Column, time_col: str, skew: SkewSettings = DEFAULT_SKEW) -> DataFrame:
     """Add ``_key`` and ``_slice`` (and ``_slices``, null for keys that are not split)."""
     keyed = df.withColumn(KEY, key)
@@ -85,7 +103,8 @@ def with_previous(
     values are unaffected. ``stage=False`` skips writing the input first (for inputs that
     are already stored rows).
     """
-    sliced = add_slices(materialize(df) if stage else df, key, order[0], skew)
+    source, may_be_hot = _stage(df, stage, skew)
+    sliced = add_slices(source, key, order[0], skew) if may_be_hot else _unsliced(source, key)
     w = Window.partitionBy(KEY, SLICE).orderBy(*[F.col(c) for c in order])
     carried = F.struct(*[F.col(v).alias(v) for v in values])
     ordkey = F.struct(*[F.col(c).alias(c) for c in order])
@@ -104,7 +123,7 @@ def with_previous(
         .withColumn("_tail_prev", F.lag("_tail").over(Window.partitionBy(KEY).orderBy(SLICE)))
         .select(KEY, SLICE, "_tail_prev")
     )
-    out = scanned.join(tails, [KEY, SLICE], "left")
+    out = scanned.join(tails, [KEY, SLICE], "left") if may_be_hot else scanned.withColumn("_tail_prev", F.lit(None))
     prev = F.coalesce(F.col("_prev"), F.col("_tail_prev"))
     out = out.withColumn("has_prev", prev.isNotNull())
     out = out.select("*", *[prev.getField(v).alias(prefix + v) for v in values])
@@ -122,7 +141,8 @@ def with_carried(
 ) -> DataFrame:
     """Add ``out_col``: the last non-null ``value`` at or before each row in the key's
     order (a forward fill), carried across time slices of split keys."""
-    sliced = add_slices(materialize(df), key, order[0], skew)
+    source, may_be_hot = _stage(df, True, skew)
+    sliced = add_slices(source, key, order[0], skew) if may_be_hot else _unsliced(source, key)
     w = Window.partitionBy(KEY, SLICE).orderBy(*[F.col(c) for c in order])
     filled = sliced.withColumn(
         "_fill", F.last(F.col(value), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -139,7 +159,7 @@ def with_carried(
         )
         .select(KEY, SLICE, "_carry")
     )
-    out = filled.join(tails, [KEY, SLICE], "left")
+    out = filled.join(tails, [KEY, SLICE], "left") if may_be_hot else filled.withColumn("_carry", F.lit(None))
     return out.withColumn(out_col, F.coalesce(F.col("_fill"), F.col("_carry"))).drop(
         "_fill", "_carry", KEY, SLICE, SLICES
     )
