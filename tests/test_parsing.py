@@ -23,7 +23,7 @@ COUNTER_CASES = [
     ('"-5.9"', -5), ('"1e3"', 1000), ('"1_000"', 1000), ('"\\u3000 7\\t"', 7), ('"１２"', 12),
     ("null", 0), ("[]", 0), ("{}", 0), ('""', 0), ('"--"', 0), ('"万"', 0), ('"1.2.3"', 0),
     ('"-1.5万"', 0), ('"1.2 万"', 0), ('"1d"', 0), ('"nan"', 0), ('"inf"', 0), ('"1__0"', 0),
-    ("-0.5", 0), ('","', 0), ('"."', 0), ('"1."', 1), ('".5万"', 5000),
+    ("-0.5", 0), ('","', 0), ('"."', 0), ('"1."', 1), ('".5万"', 5000), ('"1 ,"', 1), ('"1 ,2"', 0),
 ]
 
 

@@ -43,8 +43,9 @@ def normalize_many(values: Column, parse_suffixes: bool = True) -> Column:
     Numbers truncate toward zero; booleans are 1/0; null, missing, arrays and objects are
     0. Text is trimmed; if it is only digits, commas and dots with an optional 万 (10^4) or
     亿 (10^8) suffix, commas are dropped and it is read as a double, scaled and truncated;
-    otherwise commas are dropped and it is read as an integer or a double (exponent and
-    underscore grouping allowed) and truncated. Unreadable, infinite or NaN text is 0.
+    otherwise commas are dropped, white space left at either end is ignored, and it is
+    read as an integer or a double (exponent and underscore grouping allowed) and
+    truncated. Unreadable, infinite or NaN text is 0.
 
     The rules run as three chained ``transform`` stages so each intermediate (trimmed
     text, suffix unit, cleaned digits) is computed once per value and the plan holds one
@@ -74,7 +75,9 @@ def normalize_many(values: Column, parse_suffixes: bool = True) -> Column:
             .otherwise(F.lit(1.0))
             .alias("unit"),
             F.regexp_replace(F.regexp_replace(x["s"], "[万亿]$", ""), ",", "").alias("body"),
-            F.translate(F.regexp_replace(x["s"], ",", ""), _FULL_WIDTH_DIGITS, _ASCII_DIGITS).alias("plain"),
+            F.translate(
+                F.regexp_replace(F.regexp_replace(x["s"], ",", ""), _EDGE_SPACE, ""), _FULL_WIDTH_DIGITS, _ASCII_DIGITS
+            ).alias("plain"),
         ),
     )
 

@@ -24,7 +24,10 @@ _FLOAT_LITERAL = r"^[+-]?(([0-9](_?[0-9])*)(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-
 def _text_counter(s: str) -> str:
     body = f"replace(regexp_replace({s}, '[万亿]$', ''), ',', '')"
     unit = f"(CASE WHEN {s} LIKE '%万' THEN 10000.0 WHEN {s} LIKE '%亿' THEN 100000000.0 ELSE 1.0 END)"
-    plain = f"translate(replace({s}, ',', ''), '０１２３４５６７８９', '0123456789')"
+    plain = (
+        f"translate(regexp_replace(regexp_replace(replace({s}, ',', ''), '^{_WS}+', ''), '{_WS}+$', ''), "
+        "'０１２３４５６７８９', '0123456789')"
+    )
     return f"""(CASE WHEN regexp_matches({s}, '^[0-9,.]+(万|亿)?$') THEN
         (CASE WHEN {body} = '' THEN 0
               ELSE coalesce(TRY_CAST(trunc(TRY_CAST({body} AS DOUBLE) * {unit}) AS BIGINT), 0) END)
