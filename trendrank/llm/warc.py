@@ -40,6 +40,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from trendrank.llm.rows import KEYS, keys
 from trendrank.llm.storage import checkpoint, shared_folder
 
 SCHEMA = (
@@ -94,7 +95,7 @@ def record(row: dict) -> bytes:
 
 def member(data: bytes) -> bytes:
     """``data`` as a gzip member with an ``SL`` field: its compressed and plain lengths."""
-    deflate = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    deflate = zlib.compressobj(4, zlib.DEFLATED, -zlib.MAX_WBITS)
     body = deflate.compress(data) + deflate.flush()
     total = 10 + 2 + 12 + len(body) + 8
     extra = b"SL" + struct.pack("<HII", 8, total, len(data) & 0xFFFFFFFF)
@@ -117,11 +118,11 @@ class WarcWriter(DataSourceArrowWriter):
         files: list[str] = []
         out, size = None, 0
         for batch in iterator:
-            for i in range(batch.num_rows):
+            for row in batch.to_pylist():
                 if out is None:
                     files.append(f"{uuid.uuid4().hex}.warc.gz")
                     out, size = system.open_output_stream(f"{folder}/{files[-1]}", compression=None), 0
-                data = member(record({c: batch.column(c)[i].as_py() for c in batch.schema.names}))
+                data = member(record(row))
                 out.write(data)
                 size += len(data)
                 if size >= ARCHIVE_BYTES:
@@ -316,25 +317,22 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     html is an empty payload. Rows that share the smallest id are all responses; a null id
     comes last."""
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    known = pages.select("page_id", F.sha1(payload).alias("sha"), F.octet_length(payload).alias("bytes"))
+    known = pages.select(
+        *keys("page_id", "html"), "page_id", F.sha1(payload).alias("sha"), F.octet_length(payload).alias("bytes")
+    )
     known = checkpoint(known.where(F.col("bytes") >= least_bytes))
     first = known.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     # Which rows revisit is found on narrow rows, so that a common payload never gathers.
     again = known.join(first, "sha").where("first is not null and (page_id is null or page_id > first)")
-    again = again.groupBy(F.coalesce("page_id", F.lit(-1)).alias("id"), F.col("page_id").isNull().alias("no_id"), "sha").agg(
-        F.min("first").alias("first")
-    )
-    rows = pages.select(
-        "page_id", "url", payload.alias("payload"), F.sha1(payload).alias("sha"),
-        F.coalesce("page_id", F.lit(-1)).alias("id"), F.col("page_id").isNull().alias("no_id"),
-    ).join(again, ["id", "no_id", "sha"], "left")
+    again = again.groupBy(*KEYS).agg(F.min("first").alias("first"), F.first("sha").alias("sha"))
+    rows = pages.select("page_id", "url", payload.alias("payload"), *keys("page_id", "html")).join(again, KEYS, "left")
     revisit = F.col("first").isNotNull()
     return rows.select(
         F.concat(F.lit("urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
         F.col("url").alias("target_uri"),
         F.when(revisit, F.concat(F.lit("urn:page:"), "first")).alias("refers_to"),
-        base32("sha").alias("payload_digest"),
+        F.when(revisit, base32("sha")).alias("payload_digest"),  # else the writer has the payload
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
