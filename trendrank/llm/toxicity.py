@@ -44,7 +44,12 @@ class Subwords:
 
 
 def subwords(words: list[str]) -> Subwords:
-    """Hashes every character n-gram of each word, its ends marked, into a bucket."""
+    """Hashes every character n-gram of each word, its ends marked, into a bucket. Each word
+    has at least one. Many words are hashed in portions, which bounds the memory."""
+    if len(words) > 50_000:
+        parts = [subwords(words[i : i + 50_000]) for i in range(0, len(words), 50_000)]
+        sizes = np.concatenate([np.diff(p.start) for p in parts])
+        return Subwords(np.concatenate([p.ids for p in parts]), np.concatenate(([0], np.cumsum(sizes))))
     chars = np.frombuffer("".join([f"<{w}>" for w in words]).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
     word = np.repeat(np.arange(len(words)), sizes)
@@ -72,8 +77,9 @@ class Model:
     bias: float
 
     def word_scores(self, grams: Subwords) -> np.ndarray:
-        total = np.concatenate(([0.0], np.cumsum(self.weights[grams.ids], dtype=np.float64)))
-        return np.diff(total[grams.start]) / np.maximum(1, np.diff(grams.start))
+        if not len(grams.ids):
+            return np.zeros(0)
+        return np.add.reduceat(self.weights[grams.ids], grams.start[:-1]) / np.diff(grams.start)
 
 
 def passages(n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,9 +98,10 @@ def train(texts: list[str], toxic: np.ndarray, rounds: int = 14, steps: int = 8,
         return Model(np.zeros(BUCKETS, np.float32), 10.0 * (2 * share - 1))
     rng = np.random.default_rng(seed)
     vocabulary: dict[str, int] = {}
-    rows = [[vocabulary.setdefault(w, len(vocabulary)) for w in find_words(t.lower())] for t in texts]
+    number = lambda text: [vocabulary.setdefault(w, len(vocabulary)) for w in find_words(text.lower())]
+    rows = [np.array(number(t), np.int32) for t in texts]
     grams = subwords(list(vocabulary))
-    words = np.concatenate([np.array(r, np.int64) for r in rows])
+    words = np.concatenate(rows)
     first = np.cumsum([0, *map(len, rows)])
     spans = [passages(len(r)) for r in rows]
     starts = np.concatenate([s + f for (s, _), f in zip(spans, first[:-1], strict=True)])
@@ -178,8 +185,16 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_TEXTS_PER_C
     ]
     sample = sample[0].union(sample[1])  # at most twice max_per_class ids
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toPandas().sort_values("doc_id")
-    return train(rows.text.fillna("").tolist(), rows.toxic.to_numpy() == 1)
+    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([*batches, pd.DataFrame({"doc_id": [], "toxic": [], "text": []})]).sort_values("doc_id")
+        model = train(rows.text.fillna("").tolist(), rows.toxic.to_numpy() == 1)
+        yield pd.DataFrame({"weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias]})
+
+    # The sample is bounded, so one task can hold it.
+    fitted = texts.coalesce(1).mapInPandas(learn, "weights binary, bias double").first()
+    return Model(np.frombuffer(fitted.weights, "<f4"), fitted.bias)
 
 
 def toxicity(text: Column, model: Model) -> Column:
