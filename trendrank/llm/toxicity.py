@@ -194,6 +194,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_TEXTS_PER_C
 
     # The sample is bounded, so one task can hold it.
     fitted = texts.coalesce(1).mapInPandas(learn, "weights binary, bias double").first()
+    if fitted is None:  # an empty sample may have no task at all
+        return train([], np.zeros(0, bool))
     return Model(np.frombuffer(fitted.weights, "<f4"), fitted.bias)
 
 
