@@ -16,7 +16,7 @@ _FLOAT_LITERAL = r"^[+-]?(([0-9](_?[0-9])*)(\.([0-9](_?[0-9])*)?)?|\.[0-9](_?[0-
 _FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 _ASCII_DIGITS = "0123456789"
 _INT_PART = r"(?U)^\s*[+-]?[0-9]+\s*$"
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+WHOLE_NUMBERS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def variant_type(v: Column) -> Column:
@@ -25,7 +25,7 @@ def variant_type(v: Column) -> Column:
 
 
 def is_number(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    return t.isin(*WHOLE_NUMBERS) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
 def truncate_number(v: Column) -> Column:
@@ -133,7 +133,7 @@ def normalize_duration(v: Column) -> Column:
         .when(n == 3, p0 * 3600 + p1 * 60 + p2)
     )
     return F.coalesce(
-        F.when(t.isin(*_INTEGER_TYPES), F.try_variant_get(v, "$", "bigint")).when(t == "STRING", text_seconds),
+        F.when(t.isin(*WHOLE_NUMBERS), F.try_variant_get(v, "$", "bigint")).when(t == "STRING", text_seconds),
         F.lit(0),
     ).cast("bigint")
 

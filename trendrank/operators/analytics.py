@@ -15,6 +15,7 @@ from trendrank.functions.scoring import raw_delta_sum
 from trendrank.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_hour
 from trendrank.operators.ordered import null_safe_key, with_carried, with_previous
 from trendrank.sources.messages import ARRIVAL_ORDER, decode, distinct_records, is_snapshot
+from trendrank.sources.responses import ranked_items
 
 
 def hourly_category_engagement(scored: DataFrame) -> DataFrame:
@@ -37,17 +38,14 @@ def slot_totals(scored: DataFrame, slide_seconds: int = 300) -> DataFrame:
 
 def sliding_sums(slots: DataFrame, size_seconds: int = 86_400, slide_seconds: int = 300) -> DataFrame:
     """Windows ``[start, start + size)`` for every start on the slide grid, from per-slot
-    totals (``category, slot, n, s``): each window is a range sum over ``size / slide``
-    consecutive slots, so work grows with the number of slots, not rows x windows."""
+    totals (``category, slot, n, s``): each occupied slot adds to the ``size / slide`` windows
+    that hold it, so work grows with the number of occupied slots, not rows x windows."""
     slide_us = slide_seconds * MICROS_PER_SECOND
     span = size_seconds // slide_seconds  # slots per window
-    bounds = slots.groupBy("category").agg(F.min("slot").alias("lo"), F.max("slot").alias("hi"))
-    starts = bounds.select("category", F.explode(F.sequence(F.col("lo") - F.lit(span - 1), F.col("hi"))).alias("slot"))
-    dense = starts.join(slots, ["category", "slot"], "left")
-    w = Window.partitionBy("category").orderBy("slot").rangeBetween(0, span - 1)
-    windows = dense.select(
-        "category", "slot", F.sum("n").over(w).alias("cnt"), F.sum("s").over(w).alias("sum_score")
-    ).filter(F.col("cnt") > 0)
+    start = F.explode(F.sequence(F.col("slot") - F.lit(span - 1), F.col("slot"))).alias("slot")
+    windows = slots.select("category", start, "n", "s").groupBy("category", "slot").agg(
+        F.sum("n").alias("cnt"), F.sum("s").alias("sum_score")
+    )
     start_us = F.col("slot") * F.lit(slide_us)
     return windows.select(
         F.timestamp_micros(start_us).alias("window_start"),
@@ -318,3 +316,36 @@ def category_momentum(scored: DataFrame) -> DataFrame:
         .withColumn("momentum", F.col("avg_score") - F.col("prev_avg_score"))
         .select("round_id", "category", "round_start", "avg_score", "prev_avg_score", "momentum")
     )
+
+
+def ranking_movements(listings: DataFrame) -> DataFrame:
+    """Videos that entered, left, climbed or fell in each hot list since the one before it of
+    the same collector and category. Failed and empty lists are passed over; a first list
+    has nothing to be compared with. A video listed twice counts with its best position."""
+    items = ranked_items(listings).filter(F.col("bvid").isNotNull())
+    best = items.groupBy("collector_id", "rid", "fetched_at", "response_id", "bvid").agg(F.min("position").alias("position"))
+    series = Window.partitionBy("collector_id", "rid").orderBy("fetched_at", "response_id")
+    lists = best.select("collector_id", "rid", "fetched_at", "response_id").distinct()
+    lists = lists.select(
+        "response_id",
+        F.lag("response_id").over(series).isNotNull().alias("compared"),
+        F.lead("response_id").over(series).alias("following"),
+    )
+    placed = best.join(lists, "response_id")
+    nowhere = F.lit(None).cast("int")
+    now = placed.filter("compared").select("response_id", "rid", "bvid", "position", nowhere.alias("previous_position"))
+    before = placed.filter(F.col("following").isNotNull()).select(
+        F.col("following").alias("response_id"), "rid", "bvid", nowhere.alias("position"), F.col("position").alias("previous_position")
+    )
+    pairs = now.union(before).groupBy("response_id", "rid", "bvid").agg(
+        F.min("position").cast("int").alias("position"), F.min("previous_position").cast("int").alias("previous_position")
+    )
+    change = F.col("position") - F.col("previous_position")
+    movement = (
+        F.when(F.col("previous_position").isNull(), "entered")
+        .when(F.col("position").isNull(), "left")
+        .when(change < 0, "up")
+        .when(change > 0, "down")
+        .otherwise("same")
+    )
+    return pairs.withColumn("movement", movement)

@@ -78,7 +78,9 @@ def add_slices(df: DataFrame, key: Column, time_col: str, skew: SkewSettings = D
     # The hot-key list has at most max_hot_keys rows by construction.
     joined = keyed.join(F.broadcast(stats), KEY, "left")
     width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double") / F.col(SLICES).cast("double")
-    bucket = F.least(F.floor((us - F.col("_lo")).cast("double") / width), F.col(SLICES) - F.lit(1))
+    # A row without a time sorts first, so it belongs to the first slice.
+    bucket = F.floor((us - F.col("_lo")).cast("double") / width)
+    bucket = F.when(us.isNotNull(), F.least(bucket, F.col(SLICES) - F.lit(1)))
     return joined.withColumn(
         SLICE, F.when(F.col(SLICES).isNull(), F.lit(0)).otherwise(F.coalesce(bucket, F.lit(0))).cast("long")
     ).drop("_lo", "_hi")

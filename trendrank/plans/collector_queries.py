@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendrank.config import CODE_DEFAULT_COLLECTOR, DEFAULT_COLLECTOR
 from trendrank.functions.counters import normalize_duration, publish_time
-from trendrank.operators import ingest, repair
+from trendrank.operators import analytics, ingest, repair
 from trendrank.session import materialize, prepare_session
 from trendrank.sources import responses, tables
 
@@ -40,6 +40,10 @@ def ranking_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.ranking_items(_listings(spark, base_dir))
 
 
+def ranking_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return analytics.ranking_movements(_listings(spark, base_dir))
+
+
 def newest_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return responses.newest_items(_listings(spark, base_dir))
 

@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trendrank.session import prepare_session, work_dir
-from trendrank.sources.tables import TOPIC_SCHEMA
+from trendrank.sources.tables import TOPIC_SCHEMA, table_path
 from trendrank.streaming import jobs
 
 
 def _source(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
-    return jobs.file_topic_stream(spark, base_dir, "snapshot_messages.parquet")
+    return jobs.file_topic_stream(spark, table_path(base_dir, "snapshot_messages"))
 
 
 def _finish(query: StreamingQuery) -> None:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendrank.config import COUNTERS, MARKER_CATEGORY
+from trendrank.functions.counters import WHOLE_NUMBERS, variant_type
 from trendrank.functions.times import parse_collect_time
+from trendrank.sources.responses import strict_document
 
 TEXT_FIELDS = ("bvid", "title", "pubdate", "category", "collect_time", "marker")
 
@@ -31,15 +33,6 @@ WIRE_FIELDS = (
 WIRE_SCHEMA = T.StructType([T.StructField(n, t) for n, t in WIRE_FIELDS])
 WIRE_COLUMNS = tuple(n for n, _ in WIRE_FIELDS)
 
-_CORRUPT = "_malformed"
-_PARSE_SCHEMA = T.StructType(list(WIRE_SCHEMA.fields) + [T.StructField(_CORRUPT, T.StringType())])
-# Strict numbers (no NaN/Infinity); malformed or non-object text lands in the corrupt column.
-_PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
-    "allowNonNumericNumbers": "false",
-}
-
 RECORD_KEY = ("topic", "partition", "offset")
 ARRIVAL_ORDER = ["timestamp", "partition", "offset"]
 
@@ -52,6 +45,15 @@ def has_value(value: Column) -> Column:
     return value.isNotNull() & (F.length(value) > 0)
 
 
+def wire_field(document: Column, name: str, kind: T.DataType) -> Column:
+    """One member of a parsed message, matched case-sensitively. Integers must be whole JSON
+    numbers that fit 64 bits; text members keep numbers as their JSON text."""
+    member = F.try_variant_get(document, f"$.{name}", "variant")
+    if isinstance(kind, T.StringType):
+        return F.try_variant_get(member, "$", "string")
+    return F.when(variant_type(member).isin(*WHOLE_NUMBERS), F.try_variant_get(member, "$", "bigint"))
+
+
 def parse_wire(df: DataFrame) -> DataFrame:
     """Add ``_wire`` (the parsed struct) and ``decoded`` (value is UTF-8 holding one JSON object).
 
@@ -60,11 +62,12 @@ def parse_wire(df: DataFrame) -> DataFrame:
     message is parsed exactly once.
     """
     text = value_text(F.col("value"))
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    with_wire = df.select("*", F.explode(F.array(parsed)).alias("_wire"))
-    wire = F.col("_wire")
-    ok = has_value(F.col("value")) & F.is_valid_utf8(text) & wire.isNotNull() & wire.getField(_CORRUPT).isNull()
-    return with_wire.withColumn("decoded", F.coalesce(ok, F.lit(False)))
+    usable = has_value(F.col("value")) & F.is_valid_utf8(text)
+    parsed = df.select("*", F.explode(F.array(F.when(usable, strict_document(text)))).alias("_document"))
+    document = F.col("_document")
+    wire = F.struct(*[wire_field(document, n, t).alias(n) for n, t in WIRE_FIELDS])
+    is_object = F.coalesce(variant_type(document).startswith("OBJECT"), F.lit(False))
+    return parsed.select(*df.columns, wire.alias("_wire"), is_object.alias("decoded"))
 
 
 def decode(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset", "timestamp")) -> DataFrame:

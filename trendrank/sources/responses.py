@@ -64,9 +64,16 @@ def all_items(listings: DataFrame) -> DataFrame:
     return hot.unionByName(newest).withColumn("bvid", string_member(F.col("item"), "bvid"))
 
 
-def ranking_items(listings: DataFrame) -> DataFrame:
+def ranked_items(listings: DataFrame) -> DataFrame:
+    """Items of successful hot lists with their response's collector, category and time."""
     ok = parsed_responses(listings).filter(F.col("ok"))
-    return _items(ok, "$.data", True).select("response_id", "rid", "position", string_member(F.col("item"), "bvid").alias("bvid"))
+    return _items(ok, "$.data", True).select(
+        "response_id", "collector_id", "rid", "fetched_at", "position", string_member(F.col("item"), "bvid").alias("bvid")
+    )
+
+
+def ranking_items(listings: DataFrame) -> DataFrame:
+    return ranked_items(listings).select("response_id", "rid", "position", "bvid")
 
 
 def newest_items(listings: DataFrame) -> DataFrame:

@@ -36,14 +36,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def file_topic_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed topic rows: the parquet files of ``folder`` matching ``file_glob``, read as a
-    stream with the topic schema, oldest files first."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    """Landed topic rows: the parquet file or folder of parquet files at ``path`` (which may
+    be a pattern), read as a stream with the topic schema, oldest files first."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -61,13 +61,10 @@ def kafka_topic_stream(spark: SparkSession, bootstrap: str, topic: str, max_offs
     return reader.load().select(*[f.name for f in TOPIC_SCHEMA.fields])
 
 
-def distinct_stream(stream: DataFrame, copy_horizon: str = "1 hour") -> DataFrame:
-    """Each (topic, partition, offset) once. Copies carry the same append time and append
-    times rise with offsets in every partition, so state only remembers keys within
-    ``copy_horizon`` of the newest append time seen: the horizon must cover how far one
-    partition may lag behind another when read. A copy arriving later than that is older
-    than the watermark and is dropped, which is also what de-duplication wants."""
-    return stream.withWatermark("timestamp", copy_horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
+def distinct_stream(stream: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, however late its first or a further copy comes.
+    State keeps the keys of all records read, in RocksDB on the executors' disks."""
+    return stream.dropDuplicates(RECORD_KEY)
 
 
 def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, trigger_seconds: int, name: str) -> StreamingQuery:
@@ -83,15 +80,15 @@ def land_message_stream(
     return _start(distinct_stream(stream), sink, checkpoint, available_now, trigger_seconds, "land_message_stream")
 
 
-def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "1 hour") -> DataFrame:
-    recs = with_collect_ts(decode(distinct_stream(stream, copy_horizon), keep=("partition", "offset", "timestamp")))
+def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
+    recs = with_collect_ts(decode(distinct_stream(stream), keep=("partition", "offset", "timestamp")))
     return recs.filter(scoring.is_live(settings)).select("partition", "offset", "timestamp", *scoring.LIVE_FIELDS)
 
 
-def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING, copy_horizon: str = "1 hour") -> DataFrame:
+def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     """Live snapshots with gains against each video's last counters, kept as keyed state
     that survives restarts and never expires."""
-    return live_stream(stream, settings, copy_horizon).groupBy("bvid").applyInPandasWithState(
+    return live_stream(stream, settings).groupBy("bvid").applyInPandasWithState(
         sf.counter_deltas, sf.DELTAS_OUTPUT, sf.DELTAS_STATE, "append", "NoTimeout"
     )
 
@@ -261,11 +258,8 @@ def windowed_slots_stream(
     score, finalised once the ``watermark`` passes the slot. A 24-hour window sliding by
     the slot width is then a range sum over 288 consecutive slots
     (:func:`sliding_from_slots`), so state holds one entry per category and slot rather
-    than one per category and overlapping window.
-
-    Spark holds a query's watermark at the minimum of its event-time watermarks, so the
-    copy de-duplication uses the same ``watermark`` delay on arrival time."""
-    scored = scoring.with_scores(delta_stream(stream, settings, copy_horizon=watermark), settings)
+    than one per category and overlapping window."""
+    scored = scoring.with_scores(delta_stream(stream, settings), settings)
     slots = (
         scored.withWatermark("collect_ts", watermark)
         .groupBy(F.window("collect_ts", slide).alias("w"), "category")
@@ -276,12 +270,15 @@ def windowed_slots_stream(
 
 
 def sliding_from_slots(slots: DataFrame, size_seconds: int = 86_400, slide_seconds: int = 300) -> DataFrame:
-    """Sliding windows from the finalised slots written by :func:`windowed_slots_stream`."""
+    """Finished sliding windows from the slots written by :func:`windowed_slots_stream`: those
+    that end no later than the newest finalised slot, as later slots may still add to others."""
     slide_us = slide_seconds * 1_000_000
     indexed = slots.select(
         "category", F.floor(F.unix_micros(F.col("slot_start")) / F.lit(slide_us)).alias("slot"), "n", "s"
     )
-    return sliding_sums(indexed, size_seconds, slide_seconds)
+    newest = indexed.agg(F.max("slot")).first()[0]
+    end_us = F.lit(((newest if newest is not None else 0) + 1) * slide_us)
+    return sliding_sums(indexed, size_seconds, slide_seconds).filter(F.unix_micros("window_end") <= end_us)
 
 
 def publish_to_kafka(messages: DataFrame, bootstrap: str, topic: str, key: str | None = "bvid") -> None:
