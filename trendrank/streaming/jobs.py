@@ -38,8 +38,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 def file_topic_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Landed topic rows: the parquet file or folder of parquet files at ``path`` (which may
-    be a pattern), read as a stream with the topic schema, oldest files first."""
+    """Landed topic rows: the parquet file or folder of parquet files at ``path``, read as a
+    stream with the topic schema, oldest files first."""
+    # Spark streams a single file only by pattern; this one matches nothing but the path.
+    path = f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]"
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
