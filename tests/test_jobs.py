@@ -1,9 +1,11 @@
 """Jobs that write results can be rerun over the same input without duplicating or losing
-rows, and incremental ingestion skips passes it already processed."""
+rows, and input that arrives late or in parts gives what one run over all of it gives."""
 
 from __future__ import annotations
 
+import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -62,42 +64,78 @@ def test_resume_scoring_persists_state(spark, data_root, scratch_dir):
     assert jobs.read_state(spark, path) is not None
 
 
-def test_ingest_skips_processed_passes(spark, data_root, scratch_dir):
+def test_scores_and_archive_keep_every_increment(spark, data_root, scratch_dir):
+    """Records of the same days arrive in two parts, and the second comes with some of the first."""
     base = os.path.join(data_root, "sf0.001")
     prepare_session(spark)
-    listings = tables.listing_responses(spark, base)
-    categories = tables.video_categories(spark, base)
-    first = jobs.ingest_new_passes(listings, categories, scratch_dir).count()
-    again = jobs.ingest_new_passes(listings, categories, scratch_dir).count()
-    ledger = spark.read.parquet(f"{scratch_dir}/ledger")
-    assert first > 0 and again == first
-    assert ledger.count() == ledger.distinct().count() == listings.select("collector_id", "pass_started_at").distinct().count()
-    markers = spark.read.parquet(f"{scratch_dir}/markers")
-    assert markers.count() == ledger.count()
-
-
-def test_latest_round_writer_carries_state(spark, data_root, scratch_dir):
-    """Two batches through the original per-batch policy: the second batch's gains are
-    measured from what the first batch processed."""
+    raw = tables.snapshot_messages(spark, base)
+    at = F.unix_micros("timestamp")
+    low, high = raw.agg(F.percentile_approx(at, [0.4, 0.6])).first()[0]
+    for part in (raw.filter(at <= high), raw.filter(at > low)):
+        jobs.archive_decoded_snapshots(part, scratch_dir)
+        jobs.resume_scoring(part, f"{scratch_dir}/state", tables.scorer_state(spark, base), scratch_dir)
+    assert_same(jobs.read_archive(spark, scratch_dir), base, topic_sql.ARCHIVED_RECORDS)
+    key = ["partition", "offset"]
+    scored, live = spark.read.parquet(f"{scratch_dir}/scored").select(*key), scoring.live_snapshots(raw).select(*key).distinct()
+    assert scored.exceptAll(live).count() == 0 and live.exceptAll(scored).count() == 0
+
+
+def test_ingestion_in_parts_equals_one_run(spark, data_root, scratch_dir):
+    """A pass that lands half, then whole, and one that lands after later ones."""
     base = os.path.join(data_root, "sf0.001")
     prepare_session(spark)
-    raw = tables.snapshot_messages(spark, base)
-    cut = raw.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    listings = tables.listing_responses(spark, base).cache()
+    categories = tables.video_categories(spark, base)
+    starts = [r[0] for r in listings.select("pass_started_at").distinct().orderBy("pass_started_at").collect()]
+    late, half = F.col("pass_started_at") == starts[0], F.col("pass_started_at") == starts[-1]
+    part = listings.filter(~late & (~half | (F.col("response_id") % 2 == 0)))
+
+    whole = jobs.ingest_new_passes(listings, categories, f"{scratch_dir}/whole")
+    first = jobs.ingest_new_passes(part, categories, f"{scratch_dir}/parts")
+    jobs.publish_message_log(first, f"{scratch_dir}/log")
+    sent = {r.value for r in first.filter("not is_marker").collect()}
+    both = jobs.ingest_new_passes(listings, categories, f"{scratch_dir}/parts")
+    jobs.publish_message_log(both, f"{scratch_dir}/log")
+    jobs.publish_message_log(both, f"{scratch_dir}/log")
+
+    items = lambda rows: sorted((r.response_id, r.position, r.bvid) for r in rows.filter("not is_marker").collect())
+    assert items(both) == items(whole)
+    passes = listings.select("collector_id", "pass_started_at").distinct().count()
+    assert both.filter("is_marker").count() == both.select("collector_id", "round_id").distinct().count() == passes
+    assert sent < {r.value for r in both.collect()}  # nothing sent is renumbered
+    for r in spark.read.parquet(f"{scratch_dir}/log").groupBy("collector_id").agg(F.sort_array(F.collect_list("seq")).alias("seq")).collect():
+        assert r.seq == list(range(1, len(r.seq) + 1))
+    assert spark.read.parquet(f"{scratch_dir}/log").count() == both.count()
+
+
+def test_latest_round_scores_carry_over_batches(spark, scratch_dir):
+    """Made-up messages of one video: 100 views, then 150. The second batch runs twice."""
+    prepare_session(spark)
+
+    def batch(round_id: int, view: int):
+        time = f"2024-05-01 0{round_id}:00:00"
+        fields = {"bvid": "v", "title": "t", "pubdate": time, "category": "c", "duration": 1, "view": view}
+        fields |= dict.fromkeys(("like", "coin", "favorite", "danmaku", "reply", "share", "engagement"), 0)
+        value = json.dumps(fields | {"collect_time": time, "round_id": round_id}).encode()
+        row = (None, value, "topic", 0, round_id, datetime.fromisoformat(time), 0)
+        return spark.createDataFrame([row], tables.TOPIC_SCHEMA)
+
     write = latest_round_writer(scratch_dir)
-    write(raw.filter(F.unix_micros("timestamp") <= cut), 0)
-    write(raw.filter(F.unix_micros("timestamp") > cut), 1)
-    write(raw.filter(F.unix_micros("timestamp") > cut), 1)
-    reports = spark.read.parquet(f"{scratch_dir}/reports")
-    assert set(r.batch_id for r in reports.select("batch_id").distinct().collect()) <= {0, 1}
-    state = spark.read.parquet(f"{scratch_dir}/last_seen")
-    assert state.filter("version = 1").count() >= state.filter("version = 0").count()
+    for number, view in ((0, 100), (1, 150), (1, 150)):
+        write(batch(number + 1, view), number)
+    top = spark.read.parquet(f"{scratch_dir}/top_videos").orderBy("batch_id").collect()
+    board = spark.read.parquet(f"{scratch_dir}/reports").orderBy("batch_id").collect()
+    assert [(r.round_id, r.rn, r.bvid) for r in top] == [(1, 1, "v"), (2, 1, "v")]
+    assert [r.sum_delta for r in board] == [100, 50]
+    assert top[0].base_score == 2 * top[1].base_score > 0
 
 
 def test_message_log_is_published_in_sequence(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.001")
     prepare_session(spark)
     out = f"{scratch_dir}/log"
-    jobs.publish_message_log(tables.listing_responses(spark, base), tables.video_categories(spark, base), out, partitions=3)
+    rows = jobs.ingest_new_passes(tables.listing_responses(spark, base), tables.video_categories(spark, base), f"{scratch_dir}/tables")
+    jobs.publish_message_log(rows, out, partitions=3)
     files = sorted(f for f in os.listdir(out) if f.endswith(".parquet"))
     seen = []
     for f in files:

@@ -67,6 +67,17 @@ def assign_rounds(listings: DataFrame) -> DataFrame:
     return passes.withColumn("round_id", F.row_number().over(w).cast("bigint"))
 
 
+def continue_rounds(listings: DataFrame, numbered: DataFrame | None) -> DataFrame:
+    """Round numbers for the passes that ``numbered`` lacks. They follow each collector's
+    highest number so far, so a pass that lands late changes no number given earlier."""
+    if numbered is None:
+        return assign_rounds(listings)
+    fresh = assign_rounds(listings.join(numbered, ["collector_id", "pass_started_at"], "left_anti"))
+    last = numbered.groupBy("collector_id").agg(F.max("round_id").alias("last"))
+    number = F.col("round_id") + F.coalesce("last", F.lit(0))
+    return fresh.join(last, "collector_id", "left").select("collector_id", "pass_started_at", number.alias("round_id"))
+
+
 def with_rounds(df: DataFrame, listings: DataFrame) -> DataFrame:
     return df.join(assign_rounds(listings), ["collector_id", "pass_started_at"], "left")
 
@@ -188,14 +199,15 @@ def first_seen_videos(accepted_rows: DataFrame) -> DataFrame:
     return firsts.select("collector_id", "bvid", "k.round_id", "k.response_id", "k.position")
 
 
-def round_markers(listings: DataFrame) -> DataFrame:
+def round_markers(listings: DataFrame, rounds: DataFrame | None = None) -> DataFrame:
     """One end-of-round control row per collector pass, timed at the pass's last fetch
-    (whole seconds, UTC text)."""
+    (whole seconds, UTC text). ``rounds`` gives the passes' numbers if they are already set."""
     # Copies of a response carry the same fetch time, so the maximum needs no de-duplication.
     last = listings.groupBy("collector_id", "pass_started_at").agg(F.max("fetched_at").alias("last_fetch"))
     text = F.date_format(F.col("last_fetch"), "yyyy-MM-dd HH:mm:ss")
     rid = F.col("round_id").cast("string")
-    return with_rounds(last, listings).select(
+    rounds = assign_rounds(listings) if rounds is None else rounds
+    return last.join(rounds, ["collector_id", "pass_started_at"], "left").select(
         "collector_id",
         "round_id",
         F.concat(F.lit(MARKER_CATEGORY + "-"), rid).alias("bvid"),
@@ -289,49 +301,56 @@ def encode_marker_value() -> Column:
     return F.concat(*parts)
 
 
-def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per collector, snapshots and markers in one sequence: rounds ascending; in a round,
-    snapshots by category order then position, and the marker last.
-
-    ``seq`` = rows in the collector's earlier rounds + position within the round, so the
-    only ordered windows are per round (bounded by a round's size) and over the small
-    per-round count table.
-    """
-    snaps = ingested.select(
+def snapshot_messages(ingested: DataFrame) -> DataFrame:
+    """Accepted snapshots as encoded messages, with what their order depends on."""
+    return ingested.select(
         "collector_id",
         "round_id",
         "bvid",
         "category",
         F.lit(False).alias("is_marker"),
         "category_order",
+        "response_id",
         "position",
         encode_value(ingested).alias("value"),
     )
-    marks = markers.select(
+
+
+def marker_messages(markers: DataFrame) -> DataFrame:
+    """Round markers as encoded messages, in the columns of :func:`snapshot_messages`."""
+    return markers.select(
         "collector_id",
         "round_id",
         "bvid",
         "category",
         F.lit(True).alias("is_marker"),
         F.lit(None).cast("int").alias("category_order"),
+        F.lit(None).cast("bigint").alias("response_id"),
         F.lit(None).cast("int").alias("position"),
         encode_marker_value().alias("value"),
     )
-    rows = snaps.unionByName(marks)
+
+
+def in_sequence(rows: DataFrame) -> DataFrame:
+    """Messages with ``seq``, their place among those of their collector: rounds ascending;
+    in a round, snapshots by category order then position, and the marker last.
+
+    ``seq`` = rows in the collector's earlier rounds + position within the round, so the
+    only ordered windows are per round (bounded by a round's size) and over the small
+    per-round count table.
+    """
     within = Window.partitionBy("collector_id", "round_id").orderBy("is_marker", "category_order", "position")
     sized = rows.groupBy("collector_id", "round_id").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("collector_id").orderBy("round_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sized.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")
     numbered = rows.withColumn("idx", F.row_number().over(within)).join(offsets, ["collector_id", "round_id"])
-    return numbered.select(
-        "collector_id",
-        (F.col("base") + F.col("idx")).cast("bigint").alias("seq"),
-        "round_id",
-        "bvid",
-        "category",
-        "is_marker",
-        "value",
-    )
+    return numbered.withColumn("seq", (F.col("base") + F.col("idx")).cast("bigint")).drop("base", "idx")
+
+
+def message_log(ingested: DataFrame, markers: DataFrame) -> DataFrame:
+    """Snapshots and markers of each collector as one sequence of messages."""
+    rows = in_sequence(snapshot_messages(ingested).unionByName(marker_messages(markers)))
+    return rows.select("collector_id", "seq", "round_id", "bvid", "category", "is_marker", "value")
 
 
 def listing_response_health(listings: DataFrame, limit: int = 60) -> DataFrame:

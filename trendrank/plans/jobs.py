@@ -1,10 +1,12 @@
 """Batch jobs that write their results: each is safe to rerun over the same input.
 
-* Partitioned outputs use dynamic partition overwrite, so a rerun replaces exactly the
-  partitions it produces (no duplicates, nothing lost elsewhere).
+* Histories grow by appending the rows whose keys they lack, so input may come whole, in
+  parts or again, and each row is kept once.
+* Reports use dynamic partition overwrite, so a rerun replaces exactly the partitions it
+  produces (no duplicates, nothing lost elsewhere).
 * State tables are versioned folders: a run reads the newest version and writes the next
   one, so a failed run leaves the previous version intact.
-* Incremental ingestion keeps a ledger of processed passes and skips them on restart.
+* Incremental ingestion keeps a ledger of processed responses and skips them on restart.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from trendrank.config import DEFAULT_COLLECTOR, DEFAULT_SCORING, CollectorSettin
 from trendrank.functions.times import utc_date
 from trendrank.operators import ingest, reports, scoring, state
 from trendrank.sources import messages
+from trendrank.sources.tables import read_if_written
 
 ARCHIVE_COLUMNS = (
     "partition",
@@ -37,14 +40,23 @@ def overwrite_partitions(df: DataFrame, path: str, partitions: list[str], sort:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
+def append_new(df: DataFrame, path: str, keys: list[str], partitions: list[str], sort: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose ``keys`` the table at ``path`` does not hold yet. Only
+    the key columns of the table are read."""
+    written = read_if_written(df.sparkSession, path)
+    if written is not None:
+        df = df.join(written.select(*keys), keys, "left_anti")
+    df.sortWithinPartitions(*partitions, *(sort or [])).write.mode("append").partitionBy(*partitions).parquet(path)
+
+
 def archive_decoded_snapshots(raw: DataFrame, out_dir: str) -> None:
     """Land the topic as a typed history table partitioned by UTC collection date, plus a
     quarantine table of the records that cannot be scored (with the reason)."""
     decoded = messages.with_collect_ts(messages.decode_messages(raw))
     archive = decoded.withColumn("collect_date", utc_date(F.col("collect_ts"))).select(*ARCHIVE_COLUMNS)
-    overwrite_partitions(archive, f"{out_dir}/snapshots", ["collect_date"], sort=["timestamp", "partition", "offset"])
+    append_new(archive, f"{out_dir}/snapshots", ["partition", "offset"], ["collect_date"], sort=["timestamp", "partition", "offset"])
     quarantine = messages.quarantine_reasons(raw).withColumn("quarantine_date", utc_date(F.col("timestamp")))
-    overwrite_partitions(quarantine, f"{out_dir}/quarantine", ["quarantine_date"])
+    append_new(quarantine, f"{out_dir}/quarantine", ["partition", "offset"], ["quarantine_date"])
 
 
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -60,12 +72,13 @@ def write_scored_log(raw: DataFrame, out_dir: str, settings: ScoringSettings = D
 
 def write_round_reports(raw: DataFrame, out_dir: str, settings: ScoringSettings = DEFAULT_SCORING) -> None:
     """Both per-round reports, partitioned by round id (a rerun replaces each round's rows),
-    sorted by rank / category and rank within each round."""
+    sorted by rank / category and rank. A round's report is a few rows per category, so it
+    goes to one file."""
     scored = scoring.scored_snapshots(raw, settings)
     board = reports.category_leaderboard(scored).select(*reports.CATEGORY_REPORT_COLUMNS)
     top = reports.top_videos(scored, settings.top_n).select(*reports.TOP_VIDEO_COLUMNS)
-    overwrite_partitions(board, f"{out_dir}/round_category_reports", ["round_id"], sort=["rank"])
-    overwrite_partitions(top, f"{out_dir}/round_top_videos", ["round_id"], sort=["category", "rn"])
+    overwrite_partitions(board.repartition("round_id"), f"{out_dir}/round_category_reports", ["round_id"], sort=["rank"])
+    overwrite_partitions(top.repartition("round_id"), f"{out_dir}/round_top_videos", ["round_id"], sort=["category", "rn"])
 
 
 def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
@@ -75,12 +88,8 @@ def read_report(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        versions = spark.read.parquet(path).select("version").distinct()
-    except Exception:
-        return None
-    row = versions.agg(F.max("version")).first()
-    return None if row is None or row[0] is None else int(row[0])
+    versions = read_if_written(spark, path)
+    return None if versions is None else versions.agg(F.max("version")).first()[0]
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame | None:
@@ -108,13 +117,15 @@ def upsert_state(raw: DataFrame, saved: DataFrame, state_path: str) -> int:
 
 def resume_scoring(raw: DataFrame, state_path: str, seed: DataFrame, out_dir: str, settings: ScoringSettings = DEFAULT_SCORING) -> None:
     """Score the log measuring gains from the saved last-seen counters (``seed`` when no
-    version exists yet), write the scores, then persist the advanced state for the next run."""
+    version exists yet), append the scores of records that have none yet, then persist the
+    advanced state for the next run."""
     spark = raw.sparkSession
     saved = read_state(spark, state_path)
     saved = seed.select(*state.STATE_COLUMNS) if saved is None else saved
     deltas = scoring.with_deltas(scoring.live_snapshots(raw, settings), baseline=saved.select("bvid", *state.COUNTERS))
     scored = scoring.with_scores(deltas, settings).select(*scoring.SCORE_LOG_COLUMNS)
-    overwrite_partitions(scored.withColumn("collect_date", utc_date(F.col("collect_ts"))), f"{out_dir}/scored", ["collect_date"])
+    scored = scored.withColumn("collect_date", utc_date(F.col("collect_ts")))
+    append_new(scored, f"{out_dir}/scored", ["partition", "offset"], ["collect_date"])
     upsert_state(raw, saved, state_path)
 
 
@@ -126,63 +137,67 @@ def ingest_new_passes(
     stat_details: DataFrame | None = None,
     view_details: DataFrame | None = None,
 ) -> DataFrame:
-    """Collector job over landed responses: turns the passes not yet in the ledger into
-    wire messages (with one round marker per pass), rejected items with their reason,
-    zero / non-zero counts and rows per round and category; then records the passes.
+    """Collector job over landed responses: turns those not yet in the ledger into wire
+    messages, rejected items with their reason, and zero / non-zero counts per response; then
+    records the responses. Returns all messages so far (:func:`ingested_messages`).
 
-    Outputs are partitioned by collector and round, so reprocessing a pass after a crash
-    replaces its own partitions. Returns the message table (all passes ingested so far).
+    ``listings`` may be everything landed or only what is new, and a pass may land late or
+    in parts: its number is settled when its first response is seen and never changes.
     """
     spark = listings.sparkSession
-    ledger_path = f"{out_dir}/ledger"
-    try:
-        done = spark.read.parquet(ledger_path).select("collector_id", "pass_started_at")
-    except Exception:
-        done = None
-    rounds = ingest.assign_rounds(listings)
-    pending = rounds if done is None else rounds.join(done, ["collector_id", "pass_started_at"], "left_anti")
-    new = listings.join(pending.select("collector_id", "pass_started_at"), ["collector_id", "pass_started_at"], "left_semi")
+    passes = ["collector_id", "pass_started_at"]
+    done = read_if_written(spark, f"{out_dir}/responses")
+    new = listings if done is None else listings.join(done.select("response_id"), "response_id", "left_anti")
+    # Numbers are written first, so a run that is repeated after a crash uses the same ones.
+    ingest.continue_rounds(new, read_if_written(spark, f"{out_dir}/passes")).write.mode("append").parquet(f"{out_dir}/passes")
+    rounds = spark.read.parquet(f"{out_dir}/passes")
 
     built = ingest.build_snapshots(new, categories, settings, stat_details, view_details)
-    built = ingest.with_rounds(built, listings).persist()
+    built = built.join(rounds, passes, "left").persist()
     try:
         kept = built.filter(~F.col("is_zero")) if settings.drop_zero else built
-        accepted = kept.filter(F.col("reject_reason").isNull())
-        if settings.dedup:
-            accepted = ingest.first_seen(accepted)
-        encoded = accepted.select("collector_id", "round_id", "response_id", "position", ingest.encode_value(accepted).alias("value"))
-        markers = ingest.round_markers(listings).join(pending.select("collector_id", "round_id"), ["collector_id", "round_id"], "left_semi")
-        overwrite_partitions(encoded, f"{out_dir}/messages", ["collector_id", "round_id"], sort=["response_id", "position"])
-        overwrite_partitions(markers, f"{out_dir}/markers", ["collector_id", "round_id"])
-        rejected = built.filter(F.col("reject_reason").isNotNull()).select(
-            "collector_id", "round_id", "response_id", "position", "bvid", "reject_reason"
-        )
-        overwrite_partitions(rejected, f"{out_dir}/rejected", ["collector_id", "round_id"])
-        counts = built.groupBy("collector_id", "round_id", "category").agg(
+        accepted = ingest.snapshot_messages(kept.filter(F.col("reject_reason").isNull()))
+        by_round, item = ["collector_id", "round_id"], ["response_id", "position"]
+        append_new(accepted, f"{out_dir}/messages", item, by_round, sort=item)
+        rejected = built.filter(F.col("reject_reason").isNotNull()).select(*by_round, *item, "bvid", "reject_reason")
+        append_new(rejected, f"{out_dir}/rejected", item, by_round)
+        counts = built.groupBy(*by_round, "response_id", "category").agg(
             F.count_if(~F.col("is_zero")).alias("nonzero"), F.count_if(F.col("is_zero")).alias("zero")
         )
-        overwrite_partitions(counts, f"{out_dir}/zero_counts", ["collector_id", "round_id"])
-        overwrite_partitions(ingest.round_totals(accepted), f"{out_dir}/round_totals", ["collector_id", "round_id"])
-        pending.write.mode("append").parquet(ledger_path)
-        return spark.read.parquet(f"{out_dir}/messages")
+        append_new(counts, f"{out_dir}/zero_counts", ["response_id"], by_round)
+        landed = new.select("response_id", *passes, "fetched_at").dropDuplicates(["response_id"])
+        append_new(landed, f"{out_dir}/responses", ["response_id"], [], sort=["response_id"])
     finally:
         built.unpersist()
-
-
-def publish_message_log(
-    listings: DataFrame,
-    categories: DataFrame,
-    out_dir: str,
-    settings: CollectorSettings = DEFAULT_COLLECTOR,
-    partitions: int | None = None,
-) -> None:
-    """Write every collector's messages (accepted snapshots and round markers, encoded) to
-    ``out_dir`` in sequence order: range-partitioned by (collector, seq), so file order and
-    the order within each file follow the sequence. Values are UTF-8 bytes, as on the topic."""
-    rows = ingest.ingest_snapshots(listings, categories, settings)
-    log = ingest.message_log(rows, ingest.round_markers(listings))
-    out = log.select("collector_id", "seq", "round_id", F.col("value").cast("binary").alias("value"))
+    return ingested_messages(spark, out_dir, settings)
+
+
+def ingested_messages(spark: SparkSession, out_dir: str, settings: CollectorSettings = DEFAULT_COLLECTOR) -> DataFrame:
+    """The messages of all ingested passes, each pass with its marker. With ``dedup``, only
+    each collector's first message per video."""
+    landed = spark.read.parquet(f"{out_dir}/responses")
+    markers = ingest.marker_messages(ingest.round_markers(landed, spark.read.parquet(f"{out_dir}/passes")))
+    snapshots = read_if_written(spark, f"{out_dir}/messages")
+    if snapshots is None:
+        return markers
+    return (ingest.first_seen(snapshots) if settings.dedup else snapshots).unionByName(markers)
+
+
+def publish_message_log(rows: DataFrame, out_dir: str, partitions: int | None = None) -> None:
+    """Append the messages of :func:`ingest_new_passes` that the log in ``out_dir`` lacks.
+
+    They follow each collector's last ``seq`` and are range-partitioned by (collector, seq),
+    so the order of a run's files and of the rows within them follows the sequence. What is
+    published stays as it is. Values are UTF-8 bytes, as on the topic."""
+    identity = F.concat_ws("/", *[F.col(c).cast("string") for c in ("collector_id", "round_id", "response_id", "position")])
+    rows = rows.withColumn("message_id", identity)
+    published = read_if_written(rows.sparkSession, out_dir)
+    if published is None:
+        log = ingest.in_sequence(rows)
+    else:
+        last = published.groupBy("collector_id").agg(F.max("seq").alias("last"))
+        log = ingest.in_sequence(rows.join(published.select("message_id"), "message_id", "left_anti"))
+        log = log.join(last, "collector_id", "left").withColumn("seq", F.col("seq") + F.coalesce("last", F.lit(0)))
+    out = log.select("collector_id", "seq", "round_id", "message_id", F.col("value").cast("binary").alias("value"))
     n = partitions or out.sparkSession.sparkContext.defaultParallelism
-    out.repartitionByRange(n, "collector_id", "seq").sortWithinPartitions("collector_id", "seq").write.mode(
-        "overwrite"
-    ).parquet(out_dir)
+    out.repartitionByRange(n, "collector_id", "seq").sortWithinPartitions("collector_id", "seq").write.mode("append").parquet(out_dir)

@@ -18,7 +18,7 @@ from trendrank.config import COUNTERS, DEFAULT_SCORING, MARKER_CATEGORY, Scoring
 from trendrank.operators import reports, scoring, state
 from trendrank.operators.analytics import sliding_sums
 from trendrank.sources.messages import decode, drop_markers, with_collect_ts
-from trendrank.sources.tables import TOPIC_SCHEMA
+from trendrank.sources.tables import TOPIC_SCHEMA, read_if_written
 from trendrank.streaming import state_functions as sf
 
 RECORD_KEY = ["topic", "partition", "offset"]
@@ -174,7 +174,8 @@ def read_round_reports(spark: SparkSession, out_dir: str, name: str = "round_cat
 def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORING):
     """A ``foreachBatch`` function with the scorer's original per-batch policy: keep
     snapshots within retention of the batch's newest arrival, score only the batch's
-    highest round, and update last-seen counters from those rows alone.
+    highest round, and update last-seen counters from those rows alone. Both reports of a
+    batch are written: categories under ``reports``, top videos under ``top_videos``.
 
     Last-seen counters are a table versioned by batch id: batch ``B`` reads the newest
     version below ``B`` and writes version ``B``, so a replayed batch sees the same state.
@@ -184,13 +185,11 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
     state_path = f"{out_dir}/last_seen"
 
     def previous_state(spark: SparkSession, batch_id: int) -> DataFrame | None:
-        try:
-            versions = spark.read.parquet(state_path).select("version").distinct()
-        except Exception:
+        table = read_if_written(spark, state_path)
+        if table is None:
             return None
-        below = versions.filter(F.col("version") < batch_id).agg(F.max("version")).scalar()
-        table = spark.read.parquet(state_path)
-        return table.filter(F.col("version") == below).drop("version")
+        below = table.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
+        return table.filter(F.col("version") == F.lit(below)).drop("version")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -208,6 +207,8 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
             baseline = saved.select("bvid", *COUNTERS) if saved is not None else None
             deltas = scoring.with_deltas(current, baseline)
             scored = scoring.with_scores(deltas, settings, as_of=as_of)
+            top = reports.top_videos(scored, settings.top_n).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            _overwrite_partitions(top.select("batch_id", *reports.TOP_VIDEO_COLUMNS), f"{out_dir}/top_videos", ["batch_id"])
             board = reports.category_leaderboard(scored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _overwrite_partitions(board.select("batch_id", *reports.CATEGORY_REPORT_COLUMNS), f"{out_dir}/reports", ["batch_id"])
             audit = recs.agg(
