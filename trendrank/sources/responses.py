@@ -42,11 +42,14 @@ def successful_responses(listings: DataFrame) -> DataFrame:
     return parsed_responses(listings).filter(F.col("ok")).select(*RESPONSE_COLUMNS)
 
 
-def _items(ok: DataFrame, path: str, hot: bool) -> DataFrame:
-    mode_match = F.col("mode") == F.lit("hot")
-    chosen = ok.filter(mode_match if hot else F.coalesce(~mode_match, F.lit(False)))
-    arr = F.try_variant_get(F.col("doc"), path, "array<variant>")
-    return chosen.select(*RESPONSE_COLUMNS, F.posexplode(arr).alias("position", "item"))
+def _items(ok: DataFrame, hot: bool = True, newest: bool = True) -> DataFrame:
+    """One row per element of each response's list: ``data`` of a hot list, ``data.archives``
+    of any other. The mode picks the list in one expression, so a body is parsed once."""
+    is_hot = F.col("mode") == F.lit("hot")
+    items = F.when(is_hot & F.lit(hot), F.try_variant_get(F.col("doc"), "$.data", "array<variant>")).when(
+        ~is_hot & F.lit(newest), F.try_variant_get(F.col("doc"), "$.data.archives", "array<variant>")
+    )
+    return ok.select(*RESPONSE_COLUMNS, F.posexplode(items).alias("position", "item"))
 
 
 def string_member(item: Column, name: str) -> Column:
@@ -59,15 +62,13 @@ def all_items(listings: DataFrame) -> DataFrame:
     """One row per element of every successful listing, hot (``data``) or newest
     (``data.archives``), position from 0, no limit; ``item`` stays a variant."""
     ok = parsed_responses(listings).filter(F.col("ok"))
-    hot = _items(ok, "$.data", True)
-    newest = _items(ok, "$.data.archives", False)
-    return hot.unionByName(newest).withColumn("bvid", string_member(F.col("item"), "bvid"))
+    return _items(ok).withColumn("bvid", string_member(F.col("item"), "bvid"))
 
 
 def ranked_items(listings: DataFrame) -> DataFrame:
     """Items of successful hot lists with their response's collector, category and time."""
     ok = parsed_responses(listings).filter(F.col("ok"))
-    return _items(ok, "$.data", True).select(
+    return _items(ok, newest=False).select(
         "response_id", "collector_id", "rid", "fetched_at", "position", string_member(F.col("item"), "bvid").alias("bvid")
     )
 
@@ -78,7 +79,7 @@ def ranking_items(listings: DataFrame) -> DataFrame:
 
 def newest_items(listings: DataFrame) -> DataFrame:
     ok = parsed_responses(listings).filter(F.col("ok"))
-    return _items(ok, "$.data.archives", False).select(
+    return _items(ok, hot=False).select(
         "response_id", "rid", "position", string_member(F.col("item"), "bvid").alias("bvid")
     )
 
