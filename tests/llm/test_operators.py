@@ -5,7 +5,9 @@ All texts, credentials, addresses and chat turns here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -130,6 +132,26 @@ def test_search_equals_full_scoring(spark):
     assert sorted(map(key, few)) == sorted(map(key, full)) and all(r.doc_id == r.query_id for r in few if r["rank"] == 1)
 
 
+def test_search_scores_every_word_of_a_long_text(spark):
+    """Against plain BM25: texts with 40 words found nowhere else, and passages they share."""
+    rng = np.random.default_rng(8)
+    shared = [[f"p{g}x{j}" for j in range(20)] for g in range(12)]
+    texts = [[f"own{i}n{j}" for j in range(40)] * 2 + shared[i % 12] + [f"w{x}" for x in rng.zipf(1.3, 60) % 90] for i in range(120)]
+    counts = [Counter(t) for t in texts]
+    df, mean = Counter(w for c in counts for w in c), np.mean([len(t) for t in texts])
+
+    def bm25(q, d):
+        idf = {w: math.log(1 + (len(texts) - df[w] + 0.5) / (df[w] + 0.5)) for w in counts[q]}
+        return sum(v * counts[d][w] * 2.2 / (counts[d][w] + 1.2 * (0.25 + 0.75 * len(texts[d]) / mean)) for w, v in idf.items())
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {(r.query_id, r["rank"]): r for r in search.search(docs, docs.where("doc_id < 6")).collect()}
+    for q in range(6):
+        best = sorted((-bm25(q, d), d) for d in range(len(texts)))[:10]
+        assert [got[q, n].doc_id for n in range(1, 11)] == [d for _, d in best]
+        assert np.allclose([got[q, n].score for n in range(1, 11)], [-s for s, _ in best])
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(150, 24))
