@@ -165,6 +165,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[1000 + i].n_links == 0 and got[1000 + i].component_id == 1000 + i for i in range(len(bad)))
 
 
+def test_vector_audit_sees_links_missed_beside_a_large_group():
+    """Pairs that no walk reaches are found, though the beams of a large group are full."""
+    rng = np.random.default_rng(4)
+    single = rng.normal(size=(1200, 24))
+    x = np.concatenate([rng.normal(size=24) + rng.normal(0, 0.02, (100, 24)), single, single[:300] + rng.normal(0, 0.05, (300, 24))])
+    graph = vector_links.Graph(x)
+    pairs = np.concatenate([np.arange(100, 400), np.arange(1300, 1600)])
+    for near in graph.near:
+        near[np.isin(near, pairs)] = -1
+    asked = np.arange(400)
+    row, node = graph.links(graph.exact[asked], asked, 0.95)
+    assert set(zip(row.tolist(), node.tolist())) == set(zip(*(a.tolist() for a in np.nonzero(graph.exact[asked] @ graph.exact.T >= 0.95))))
+
+
 def test_archives_round_trip_with_pushed_filters(spark, scratch_dir):
     pages = [(1, "http://a/\r\nx", "same"), (2, None, "same"), (3, "u", None), (4, "u", ""), (5, "ü", "é" * 50_000)]
     warc.register(spark)
