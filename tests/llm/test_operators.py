@@ -105,6 +105,26 @@ def test_personal_data_spans_and_revealing_words(spark, docs):
     assert privacy.sanitise(docs).count() == len(ODD)
 
 
+def test_common_words_stay_beside_personal_data(spark):
+    """A word that stands near one address only, but in many other texts, reveals nothing."""
+    rows = [f"{a} parcel for hot@example.com {b}" for a, b in VARIED] + [f"the parcel number {i} arrived" for i in range(60)]
+    rows += [f"{a} write to {a}@example.com {b}" for a, b in VARIED]
+    texts = [r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()]
+    assert sum("parcel" in t for t in texts) == 64 and not any("@" in t for t in texts)
+
+
+def test_revealing_words_go_everywhere_in_a_text(spark):
+    """Short names, values seen once and repeated signatures count; made-up names."""
+    filler = "and so the talk went on about the weather and the harvest " * 3
+    signed = "kind regards from the office of Quillby at quill@example.com"
+    rows = [f"Quillby said {i} {filler}{signed}" for i in range(5)]
+    rows += [f"王伟 said {filler}write to 王伟 at ww@example.com", "邮箱：李娜，ln@example.com"]
+    rows += [f"kind regards from the office at home, he said, write {i} {filler}" for i in range(60)]
+    texts = [r.text for r in privacy.sanitise(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()]
+    assert not any(name in t for t in texts for name in ("Quillby", "王伟", "李娜"))
+    assert sum("regards from the office" in t for t in texts) == 65
+
+
 def test_secrets_by_owner(spark):
     shared, own = "f" * 30, "0123456789abcdef01234567"
     rows = [(i, f"é token = '{shared}'", f"o{i}") for i in range(4)] + [(9, f"{own} AKIA{'B' * 16}", "o9"), (10, None, None)]

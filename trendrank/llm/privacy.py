@@ -3,16 +3,20 @@
 Addresses and numbers are found by pattern. Removing them is not enough if a word beside
 them says whose they are, so the corpus is asked how much each word reveals: with ``c`` an
 address or number and ``t`` a word near it, the share ``pmi(c, t) / information(c)`` is 1 if
-``t`` occurs with nothing but ``c``, and about 0 if it occurs with everything. Words above
-one threshold are generalised, above a higher one removed.
+``t`` occurs with nothing but ``c``, and about 0 if it occurs with everything. Both are
+counted in documents, ``t`` in all whole texts. Words above one threshold are generalised,
+above a higher one removed, wherever they stand in a document that holds ``c``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from string import ascii_letters, digits
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +26,11 @@ from trendrank.llm.storage import checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
 
-# A word counts as near within so many characters, cut to whole words.
+# A word counts as near if it reaches within so many characters.
 NEAR_CHARS = 40
-# Different surroundings in which a word must accompany a value before it can reveal it.
-LEAST_CONTEXTS = 3
 GENERALISE, REMOVE = 0.8, 0.95
-# If more than this share of the words around a value is always the same, its surroundings
-# are copies of one passage: wording, not evidence.
-MOST_CONSTANT = 0.5
+# Distinct words a task counts before it passes the counts on.
+COUNTED_WORDS = 300_000
 
 LOCAL_PART = ascii_letters + digits + "._%+-"
 domain = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
@@ -37,7 +38,7 @@ domain = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+").match
 find_ip = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++").finditer
 find_card = re.compile(r"[0-9](?:[\x20-]?[0-9])+").finditer
 find_phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]").finditer
-find_words = re.compile(r"[^\W\d_]{3,}").finditer
+words_in = re.compile(r"[^\W\d_]+")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -74,66 +75,82 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each span: its value, its surroundings as a whole, word and place."""
+def surroundings(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[dict], list[dict]]:
+    """Each distinct value with each distinct word near it, and where in the whole text those
+    words stand: those of a word are ``many`` items of the second list from ``first`` on. A value
+    comes once without a word too. Words inside personal data do not count."""
     import xxhash
 
-    key = lambda s: xxhash.xxh3_64_intdigest(s) - (1 << 63)
-    taken = [(s, e) for s, _, e in spans]
-    out = []
-    for start, kind, end in spans:
-        value = "".join(c for c in text[start:end].lower() if c.isalnum() or c in "@.")
-        low, high = max(0, start - NEAR_CHARS), min(len(text), end + NEAR_CHARS)
-        low = low and text.find(" ", low, start) + 1 or (0 if low == 0 else start)
-        high = high if high == len(text) else max(end, text.rfind(" ", end, high))
-        near = [
-            (m.group().lower(), low + m.start(), low + m.end())
-            for m in find_words(text[low:high])
-            if not any(s < low + m.end() and low + m.start() < e for s, e in taken)
-        ]
-        context = key(" ".join(w for w, _, _ in near))
-        out += [
-            {"value": key(f"{KINDS[kind]}:{value}"), "context": context, "word": w, "start": s, "end": e}
-            for w, s, e in near
-        ]
-    return out
+    taken = np.array([(s, e) for s, _, e in spans])
+    reach = np.maximum.accumulate(taken[:, 1])
+    words = [(m.group().lower(), m.start(), m.end()) for m in words_in.finditer(text)]
+    begin, end = np.array([w[1] for w in words], int), np.array([w[2] for w in words], int)
+    before = np.searchsorted(taken[:, 0], end)  # spans that start before the word ends
+    free = (before == 0) | (reach[before - 1] <= begin)
+    pairs: dict[tuple, None] = {}
+    for start, kind, stop in spans:
+        value = "".join(c for c in text[start:stop].lower() if c.isalnum() or c in "@.")
+        value = xxhash.xxh3_64_intdigest(f"{KINDS[kind]}:{value}") - (1 << 63)
+        pairs[value, None] = None
+        for i in range(np.searchsorted(end, start - NEAR_CHARS, "right"), np.searchsorted(begin, stop + NEAR_CHARS)):
+            if free[i]:
+                pairs[value, words[i][0]] = None
+    at: dict[str | None, list[dict]] = {w: [] for _, w in pairs}
+    for (word, start, stop), counts in zip(words, free, strict=True):
+        if counts and word in at:
+            at[word].append({"start": start, "end": stop})
+    first = dict(zip(at, accumulate(map(len, at.values()), initial=0)))
+    near = [{"value": v, "word": w, "first": first[w], "many": len(at[w])} for v, w in pairs]
+    return near, [place for places in at.values() for place in places]
 
 
 SPAN = "struct<start:int,kind:int,end:int>"
-NEAR = "struct<value:long,context:long,word:string,start:int,end:int>"
+NEAR = "struct<value:long,word:string,first:int,many:int>"
+PLACE = "struct<start:int,end:int>"
 
 
 def detect(text: Column) -> Column:
-    """The spans of each text and the words near them."""
+    """The spans of each text, the words near them and the places of those words."""
 
-    @F.pandas_udf(f"spans array<{SPAN}>, near array<{NEAR}>")
+    @F.pandas_udf(f"spans array<{SPAN}>, near array<{NEAR}>, places array<{PLACE}>")
     def found(texts: pd.Series) -> pd.DataFrame:
         spans = [base_spans(t) for t in texts]
-        near = [surroundings(t, s) if s else [] for t, s in zip(texts, spans, strict=True)]
+        around = [surroundings(t, s) if s else ([], []) for t, s in zip(texts, spans, strict=True)]
         named = [[{"start": a, "kind": k, "end": b} for a, k, b in s] for s in spans]
-        return pd.DataFrame({"spans": pd.Series(named, dtype=object), "near": pd.Series(near, dtype=object)})
+        columns = {"spans": named, "near": [n for n, _ in around], "places": [p for _, p in around]}
+        return pd.DataFrame({k: pd.Series(v, dtype=object) for k, v in columns.items()})
 
     return found(F.coalesce(text, F.lit("")))
 
 
-def revealing_words(near: DataFrame) -> DataFrame:
-    """``(value, word, disclosure)`` of the words in ``near(value, context, word)`` that give a
-    value away. Repeated surroundings count once, so copies of a text are no evidence."""
-    seen = near.select("value", "context", "word").distinct()
-    pairs = checkpoint(seen.groupBy("value", "word").agg(F.count("*").alias("both")))
-    contexts = near.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("contexts"))
-    # Only values with enough surroundings can be revealed; most have one or two.
-    contexts = checkpoint(contexts)
-    total = contexts.agg(F.sum("contexts")).first()[0] or 1
-    often = pairs.join(contexts.where(F.col("contexts") >= LEAST_CONTEXTS), "value")
-    constant = F.count_if(F.col("both") * 2 > F.col("contexts")) * F.max("contexts") / F.sum("both")
-    varied = often.groupBy("value").agg(constant.alias("constant")).where(F.col("constant") <= MOST_CONSTANT)
-    often = often.where(F.col("both") >= LEAST_CONTEXTS).join(varied, "value")
-    words = pairs.groupBy("word").agg(F.sum("both").alias("anywhere"))
-    pmi = F.log2(F.col("both") * total / (F.col("contexts") * F.col("anywhere")))
-    information = F.log2(total / F.col("contexts"))
+def document_frequencies(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(word, anywhere)``: how many whole texts hold each word."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for one in batch["text"]:
+                counts.update(set(words_in.findall(one.lower())))
+                if len(counts) > COUNTED_WORDS:
+                    yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+                    counts.clear()
+        yield pd.DataFrame({"word": pd.Series(list(counts), dtype=object), "n": pd.Series(list(counts.values()), dtype="int64")})
+
+    texts = docs.select(F.col(text).alias("text")).where("text is not null")
+    return texts.mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("anywhere"))
+
+
+def revealing_words(near: DataFrame, frequencies: DataFrame, total: int) -> DataFrame:
+    """``(value, word, disclosure)`` of the words that give a value away. ``near(value, word)``
+    has a row for each document with both, and one without a word for each with the value;
+    ``frequencies(word, anywhere)`` are those of all ``total`` documents."""
+    pairs = checkpoint(near.groupBy("value", "word").agg(F.count("*").alias("both")))
+    holders = pairs.where("word is null").select("value", F.col("both").alias("holders"))
+    pmi = F.log2(F.col("both") * total / (F.col("holders") * F.col("anywhere")))
+    information = F.log2(total / F.col("holders"))
     share = F.when(information > 0, pmi / information).otherwise(0.0)
-    return often.join(words, "word").select("value", "word", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
+    judged = pairs.where("word is not null").join(frequencies, "word").join(holders, "value")
+    return judged.select("value", "word", share.alias("disclosure")).where(F.col("disclosure") >= GENERALISE)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -143,12 +160,16 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     found = docs.withColumn("_found", detect(F.col(text))).drop(text)
     rows = checkpoint(found.select("*", "_found.*").drop("_found").withColumn("_row", F.monotonically_increasing_id()))
     near = rows.where(F.size("near") > 0).select("_row", F.explode("near").alias("n")).select("_row", "n.*")
+    revealing = revealing_words(near, document_frequencies(docs, text), rows.count())
     kind = F.when(F.col("disclosure") >= REMOVE, 5).otherwise(4)
-    words = near.join(revealing_words(near), ["value", "word"]).select("_row", F.struct("start", kind.alias("kind"), "end").alias("s"))
-    words = words.groupBy("_row").agg(F.collect_set("s").alias("words"))
+    words = near.join(revealing, ["value", "word"]).groupBy("_row", "first", "many").agg(F.max(kind).alias("kind"))
+    words = words.groupBy("_row").agg(F.collect_list(F.struct("first", "many", "kind")).alias("words"))
     joined = rows.drop("near").join(words, "_row", "left").drop("_row")
+    everywhere = F.flatten(F.transform("words", lambda w: F.transform(
+        F.slice("places", w["first"] + 1, w["many"]), lambda p: F.struct(p["start"].alias("start"), w["kind"].alias("kind"), p["end"].alias("end"))
+    )))
     none = F.array().cast(f"array<{SPAN}>")
-    return joined.withColumn("spans", F.sort_array(F.concat("spans", F.coalesce("words", none)))).drop("words")
+    return joined.withColumn("spans", F.sort_array(F.concat("spans", F.coalesce(everywhere, none)))).drop("words", "places")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
