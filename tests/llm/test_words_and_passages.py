@@ -48,7 +48,7 @@ def usual(counts: dict[str, int]) -> dict[str, tuple]:
     return rows
 
 
-@pytest.mark.parametrize("subtree_words", [50_000, 5])
+@pytest.mark.parametrize("subtree_words", [12_000, 5])
 def test_variants_equal_all_pairs(spark, monkeypatch, subtree_words):
     """Also where the trie is cut into many small subtrees."""
     monkeypatch.setattr(spelling, "SUBTREE_WORDS", subtree_words)

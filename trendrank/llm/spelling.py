@@ -33,7 +33,7 @@ FORM_RATIO = 10
 
 # A subtree holds up to so many words. It may hold more once there would be over
 # MOST_CROWDED larger nodes on a level, as every task is sent their list.
-SUBTREE_WORDS = 50_000
+SUBTREE_WORDS = 12_000
 MOST_CROWDED = 10_000
 
 # Latin-1 bytes with everything but small and accented letters blanked.
