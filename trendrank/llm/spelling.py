@@ -40,7 +40,7 @@ MOST_CROWDED = 10_000
 LETTERS = bytes(b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 PIECE = 1_000_000
 # Distinct words that a task holds before it passes their counts on.
-HELD_WORDS = 300_000
+HELD_WORDS = 100_000
 
 
 def long_runs(text: str, least: int) -> Iterator[list[bytes]]:
