@@ -339,7 +339,7 @@ def in_sequence(rows: DataFrame) -> DataFrame:
     only ordered windows are per round (bounded by a round's size) and over the small
     per-round count table.
     """
-    within = Window.partitionBy("collector_id", "round_id").orderBy("is_marker", "category_order", "position")
+    within = Window.partitionBy("collector_id", "round_id").orderBy("is_marker", "category_order", "position", "response_id")
     sized = rows.groupBy("collector_id", "round_id").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("collector_id").orderBy("round_id").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sized.withColumn("base", F.coalesce(F.sum("n").over(before), F.lit(0))).drop("n")

@@ -8,6 +8,8 @@ differenced against the same video's previous live snapshot in arrival order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,12 +54,14 @@ def with_deltas(
     baseline: DataFrame | None = None,
     skew: SkewSettings = DEFAULT_SKEW,
     stage: bool = True,
+    keys: Sequence[str] = ("bvid",),
 ) -> DataFrame:
     """Add the seven ``<counter>_delta`` columns and ``first_sighting``; remove copies.
 
     A gain is the counter minus the same video's previous live counter (nulls as 0),
-    grouping by ``bvid`` alone (null ids form one group). The first live row of a video
-    is measured from ``baseline`` (``bvid`` + seven counters) when given, else from 0.
+    grouping by ``keys``, usually ``bvid`` alone (null ids form one group). The first live
+    row of a video is measured from ``baseline`` (``keys`` + seven counters) when given,
+    else from 0.
     """
     values = [f"_c_{c}" for c in COUNTERS]
     prepared = live.select("*", *[F.coalesce(F.col(c), F.lit(0)).alias(f"_c_{c}") for c in COUNTERS])
@@ -67,14 +71,14 @@ def with_deltas(
             F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("long").alias("offset"),
             F.lit(None).cast("timestamp").alias("timestamp"),
-            "bvid",
+            *keys,
             *[F.coalesce(F.col(c), F.lit(0)).alias(f"_c_{c}") for c in COUNTERS],
             F.lit(True).alias("_baseline"),
         )
         prepared = prepared.unionByName(seeds, allowMissingColumns=True)
     scanned = with_previous(
         prepared,
-        null_safe_key(F.col("bvid")),
+        null_safe_key(*map(F.col, keys)),
         ARRIVAL_ORDER,
         values,
         drop_copies=True,

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendrank.config import CODE_DEFAULT_COLLECTOR, DEFAULT_COLLECTOR
+from trendrank.config import CODE_DEFAULT_COLLECTOR, DEFAULT_COLLECTOR, DEFAULT_SCORING
 from trendrank.functions.counters import normalize_duration, publish_time
 from trendrank.operators import analytics, ingest, repair
-from trendrank.session import materialize, prepare_session
+from trendrank.plans import collector_job
+from trendrank.session import materialize, prepare_session, work_dir
 from trendrank.sources import responses, tables
 
 ITEM_KEY = ("response_id", "position")
@@ -187,3 +188,18 @@ def ingest_with_detail_repair(spark: SparkSession, base_dir: str) -> DataFrame:
         responses.view_details(details),
     )
     return rows.select(*ingest.INGEST_COLUMNS)
+
+
+def publish_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the collector job into a fresh folder and returns the messages it published."""
+    out = work_dir(spark, "publish_messages")
+    collector_job.run_collector(_listings(spark, base_dir), _categories(spark, base_dir), out)
+    return collector_job.published_messages(spark, out)
+
+
+def trend_reports_from_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs the collector job with scoring into a fresh folder and returns the category
+    ranking of every collector's rounds."""
+    out = work_dir(spark, "trend_reports_from_listings")
+    collector_job.run_collector(_listings(spark, base_dir), _categories(spark, base_dir), out, scorer=DEFAULT_SCORING)
+    return collector_job.round_reports(spark, out)

@@ -181,23 +181,3 @@ def ingested_messages(spark: SparkSession, out_dir: str, settings: CollectorSett
     if snapshots is None:
         return markers
     return (ingest.first_seen(snapshots) if settings.dedup else snapshots).unionByName(markers)
-
-
-def publish_message_log(rows: DataFrame, out_dir: str, partitions: int | None = None) -> None:
-    """Append the messages of :func:`ingest_new_passes` that the log in ``out_dir`` lacks.
-
-    They follow each collector's last ``seq`` and are range-partitioned by (collector, seq),
-    so the order of a run's files and of the rows within them follows the sequence. What is
-    published stays as it is. Values are UTF-8 bytes, as on the topic."""
-    identity = F.concat_ws("/", *[F.col(c).cast("string") for c in ("collector_id", "round_id", "response_id", "position")])
-    rows = rows.withColumn("message_id", identity)
-    published = read_if_written(rows.sparkSession, out_dir)
-    if published is None:
-        log = ingest.in_sequence(rows)
-    else:
-        last = published.groupBy("collector_id").agg(F.max("seq").alias("last"))
-        log = ingest.in_sequence(rows.join(published.select("message_id"), "message_id", "left_anti"))
-        log = log.join(last, "collector_id", "left").withColumn("seq", F.col("seq") + F.coalesce("last", F.lit(0)))
-    out = log.select("collector_id", "seq", "round_id", "message_id", F.col("value").cast("binary").alias("value"))
-    n = partitions or out.sparkSession.sparkContext.defaultParallelism
-    out.repartitionByRange(n, "collector_id", "seq").sortWithinPartitions("collector_id", "seq").write.mode("append").parquet(out_dir)
