@@ -14,7 +14,7 @@ from trendrank.operators import scoring
 from trendrank.plans import jobs, topic_sql
 from trendrank.session import prepare_session
 from trendrank.sources import tables
-from trendrank.streaming.jobs import latest_round_writer
+from trendrank.streaming.jobs import latest_round_writer, read_trigger_reports
 
 
 def test_archive_rerun_is_idempotent(spark, data_root, scratch_dir):
@@ -117,8 +117,8 @@ def test_latest_round_scores_carry_over_batches(spark, scratch_dir):
     write = latest_round_writer(scratch_dir)
     for number, view in ((0, 100), (1, 150), (1, 150)):
         write(batch(number + 1, view), number)
-    top = spark.read.parquet(f"{scratch_dir}/top_videos").orderBy("batch_id").collect()
-    board = spark.read.parquet(f"{scratch_dir}/reports").orderBy("batch_id").collect()
+    top = read_trigger_reports(spark, scratch_dir, "top_videos").orderBy("batch_start").collect()
+    board = read_trigger_reports(spark, scratch_dir, "category_reports").orderBy("batch_start").collect()
     assert [(r.round_id, r.rn, r.bvid) for r in top] == [(1, 1, "v"), (2, 1, "v")]
     assert [r.sum_delta for r in board] == [100, 50]
     assert top[0].base_score == 2 * top[1].base_score > 0
@@ -138,18 +138,18 @@ def test_ingest_skips_processed_passes(spark, data_root, scratch_dir):
     assert markers.count() == ledger.count()
 
 
-def test_latest_round_writer_carries_state(spark, data_root, scratch_dir):
-    """Two batches through the original per-batch policy: the second batch's gains are
-    measured from what the first batch processed."""
-    base = os.path.join(data_root, "sf0.001")
+def test_intervals_split_over_micro_batches_are_scored_whole(spark, data_root, scratch_dir):
+    """The cut falls inside a trigger interval, and the second micro-batch runs twice."""
+    base = os.path.join(data_root, "odd")
     prepare_session(spark)
-    raw = tables.snapshot_messages(spark, base)
-    cut = raw.agg(F.percentile_approx(F.unix_micros("timestamp"), 0.5)).first()[0]
+    raw = tables.snapshot_messages(spark, base).dropDuplicates(["partition", "offset"]).cache()
+    at = F.unix_micros("timestamp")
+    cut = raw.groupBy(F.floor(at / 60_000_000)).agg(F.count("*").alias("n"), F.percentile_approx(at, 0.5).alias("cut")).orderBy(F.desc("n")).first().cut
     write = latest_round_writer(scratch_dir)
-    write(raw.filter(F.unix_micros("timestamp") <= cut), 0)
-    write(raw.filter(F.unix_micros("timestamp") > cut), 1)
-    write(raw.filter(F.unix_micros("timestamp") > cut), 1)
-    reports = spark.read.parquet(f"{scratch_dir}/reports")
-    assert set(r.batch_id for r in reports.select("batch_id").distinct().collect()) <= {0, 1}
-    state = spark.read.parquet(f"{scratch_dir}/last_seen")
-    assert state.filter("version = 1").count() >= state.filter("version = 0").count()
+    write(raw.filter(at <= cut), 0)
+    write(raw.filter(at > cut), 1)
+    write(raw.filter(at > cut), 1)
+    assert_same(read_trigger_reports(spark, scratch_dir, "category_reports"), base, topic_sql.TRIGGER_BATCH_LEADERBOARDS)
+    assert_same(read_trigger_reports(spark, scratch_dir, "top_videos"), base, topic_sql.TRIGGER_BATCH_TOP_VIDEOS)
+    seen = spark.read.parquet(f"{scratch_dir}/last_seen")
+    assert seen.filter("batch_id = 1").count() < seen.select("bvid").distinct().count()

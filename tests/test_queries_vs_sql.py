@@ -51,6 +51,9 @@ CASES = [
     (tq.resume_scoring_from_state, tsql.GAINS_FROM_SAVED_STATE),
     (tq.replay_trigger_batches, tsql.TRIGGER_BATCH_LEADERBOARDS),
     (tq.batch_audit, tsql.TRIGGER_BATCH_AUDIT),
+    (tq.fit_decay_rate, tsql.ENGAGEMENT_FADE_BY_CATEGORY),
+    (sq.stream_latest_round_reports, tsql.TRIGGER_BATCH_LEADERBOARDS),
+    (sq.stream_latest_round_top_videos, tsql.TRIGGER_BATCH_TOP_VIDEOS),
     (sq.land_message_stream, tsql.DISTINCT_TOPIC_RECORDS),
     (sq.stream_deltas, tsql.COUNTER_GAINS),
     (sq.stream_first_seen, tsql.FIRST_SNAPSHOT_PER_VIDEO),

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendrank.config import DEFAULT_SCORING, DEFAULT_SKEW, ScoringSettings, SkewSettings
-from trendrank.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, decay_factor, floor_to, hours_between
+from trendrank.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, floor_to
 from trendrank.operators import reports, scoring
+from trendrank.session import materialize
 from trendrank.sources.messages import decode, distinct_records, is_snapshot, with_collect_ts
 
 
@@ -50,26 +51,37 @@ def chosen_rounds(candidates: DataFrame) -> DataFrame:
     return candidates.groupBy("batch_start").agg(F.count(F.lit(1)).alias("passing"), F.max("round_id").alias("chosen_round"))
 
 
-def processed_rows(raw: DataFrame, trigger_seconds: int = 60, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
-    recs = batched_records(raw, trigger_seconds)
+def processed_rows(recs: DataFrame, trigger_seconds: int = 60, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
+    """The rows of :func:`batched_records` that are scored: each batch's highest round."""
     candidates = eligible(recs, trigger_seconds, settings)
     chosen = chosen_rounds(candidates).filter(F.col("chosen_round").isNotNull())
     return candidates.join(chosen, "batch_start").filter(F.col("round_id") == F.col("chosen_round"))
 
 
+def scored_batches(
+    rows: DataFrame,
+    trigger_seconds: int = 60,
+    settings: ScoringSettings = DEFAULT_SCORING,
+    skew: SkewSettings = DEFAULT_SKEW,
+    baseline: DataFrame | None = None,
+) -> DataFrame:
+    """Processed rows with their gains and scores, aged until their batch's end. Gains carry
+    across batches, and on from ``baseline`` (last-seen counters per ``bvid``) if given."""
+    deltas = scoring.with_deltas(rows, baseline, skew)
+    return scoring.with_scores(deltas, settings, as_of=_batch_end(trigger_seconds))
+
+
+BATCH = ("batch_start", "round_id")
+
+
 def replay_trigger_batches(
     raw: DataFrame, trigger_seconds: int = 60, settings: ScoringSettings = DEFAULT_SCORING, skew: SkewSettings = DEFAULT_SKEW
 ) -> DataFrame:
     """Per batch and category: leaderboard of the batch's chosen round, with gains carried
     across batches through the processed rows only."""
-    rows = processed_rows(raw, trigger_seconds, settings)
-    deltas = scoring.with_deltas(rows, None, skew)
-    hours = hours_between(_batch_end(trigger_seconds), F.col("collect_ts"))
-    scored = scoring.with_scores(deltas, settings).withColumn(
-        "base_score", F.col("weighted_engagement_delta") * decay_factor(hours, settings.decay_base, settings.decay_lambda)
-    )
-    board = reports.category_leaderboard(scored, group=("batch_start", "round_id"))
-    return board.select("batch_start", "round_id", "rank", "category", "avg_score", "sum_delta", "cnt")
+    recs = materialize(batched_records(raw, trigger_seconds))
+    scored = scored_batches(processed_rows(recs, trigger_seconds, settings), trigger_seconds, settings, skew)
+    return reports.category_leaderboard(scored, group=BATCH).select("batch_start", *reports.CATEGORY_REPORT_COLUMNS)
 
 
 def batch_audit(raw: DataFrame, trigger_seconds: int = 60, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
@@ -79,7 +91,7 @@ def batch_audit(raw: DataFrame, trigger_seconds: int = 60, settings: ScoringSett
     sizes = everything.groupBy(batch_start(F.col("timestamp"), trigger_seconds).alias("batch_start")).agg(
         F.count(F.lit(1)).alias("input_rows")
     )
-    recs = batched_records(raw, trigger_seconds)
+    recs = materialize(batched_records(raw, trigger_seconds))
     spans = recs.groupBy("batch_start").agg(F.min("collect_ts").alias("min_collect_ts"), F.max("collect_ts").alias("max_collect_ts"))
     candidates = eligible(recs, trigger_seconds, settings)
     chosen = chosen_rounds(candidates)

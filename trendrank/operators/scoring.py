@@ -55,13 +55,14 @@ def with_deltas(
     skew: SkewSettings = DEFAULT_SKEW,
     stage: bool = True,
     keys: Sequence[str] = ("bvid",),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Add the seven ``<counter>_delta`` columns and ``first_sighting``; remove copies.
 
     A gain is the counter minus the same video's previous live counter (nulls as 0),
     grouping by ``keys``, usually ``bvid`` alone (null ids form one group). The first live
     row of a video is measured from ``baseline`` (``keys`` + seven counters) when given,
-    else from 0.
+    else from 0. ``carry`` names columns whose previous values are added as ``prev_<name>``.
     """
     values = [f"_c_{c}" for c in COUNTERS]
     prepared = live.select("*", *[F.coalesce(F.col(c), F.lit(0)).alias(f"_c_{c}") for c in COUNTERS])
@@ -80,7 +81,7 @@ def with_deltas(
         prepared,
         null_safe_key(*map(F.col, keys)),
         ARRIVAL_ORDER,
-        values,
+        [*values, *carry],
         drop_copies=True,
         skew=skew,
         stage=stage,

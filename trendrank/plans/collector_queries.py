@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendrank.config import CODE_DEFAULT_COLLECTOR, DEFAULT_COLLECTOR, DEFAULT_SCORING
 from trendrank.functions.counters import normalize_duration, publish_time
-from trendrank.operators import analytics, ingest, repair
+from trendrank.operators import analytics, ingest, reconcile, repair, scoring
 from trendrank.plans import collector_job
 from trendrank.session import materialize, prepare_session, work_dir
 from trendrank.sources import responses, tables
@@ -203,3 +203,10 @@ def trend_reports_from_listings(spark: SparkSession, base_dir: str) -> DataFrame
     out = work_dir(spark, "trend_reports_from_listings")
     collector_job.run_collector(_listings(spark, base_dir), _categories(spark, base_dir), out, scorer=DEFAULT_SCORING)
     return collector_job.round_reports(spark, out)
+
+
+def reconcile_topic_with_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    listed = ingest.ingest_snapshots(_listings(spark, base_dir), _categories(spark, base_dir))
+    live = scoring.live_snapshots(tables.snapshot_messages(spark, base_dir))
+    matched = reconcile.last_published(listed.select(*ITEM_KEY, "bvid", "view", "collect_ts"), live)
+    return matched.select(*ITEM_KEY, "bvid", "partition", "offset", "age_us", "view_gap")

@@ -52,10 +52,18 @@ def stream_round_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.read_round_reports(spark, f"{out}/reports")
 
 
-def stream_latest_round_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def _latest_round(spark: SparkSession, base_dir: str, report: str) -> DataFrame:
     out = work_dir(spark, "stream_latest_round_reports")
     _finish(jobs.stream_latest_round_reports(_source(spark, base_dir), f"{out}/reports", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/reports/reports")
+    return jobs.read_trigger_reports(spark, f"{out}/reports", report)
+
+
+def stream_latest_round_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _latest_round(spark, base_dir, "category_reports")
+
+
+def stream_latest_round_top_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _latest_round(spark, base_dir, "top_videos")
 
 
 def windowed_stream_with_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,5 +78,6 @@ __all__ = [
     "stream_first_seen",
     "stream_round_reports",
     "stream_latest_round_reports",
+    "stream_latest_round_top_videos",
     "windowed_stream_with_watermark",
 ]

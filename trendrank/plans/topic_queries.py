@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendrank.operators import analytics, replay, reports, scoring, state
+from trendrank.operators import analytics, fading, replay, reports, scoring, state
 from trendrank.plans import jobs
 from trendrank.session import prepare_session, work_dir
 from trendrank.sources import messages, tables
@@ -179,3 +179,7 @@ def archive_decoded_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_momentum(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.category_momentum(_scored(spark, base_dir))
+
+
+def fit_decay_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fading.fit_decay_rate(_topic(spark, base_dir))

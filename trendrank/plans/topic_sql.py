@@ -321,7 +321,7 @@ eligible AS (
 chosen AS (SELECT batch_start, count(*) AS passing, max(round_id) AS r FROM eligible GROUP BY batch_start),
 processed AS (SELECT e.* FROM eligible e JOIN chosen c ON e.batch_start = c.batch_start WHERE e.round_id = c.r)"""
 
-TRIGGER_BATCH_LEADERBOARDS = f"""WITH {_DECODED}{_BATCHES},
+_BATCH_SCORES = f""",
 pgains AS (
   SELECT *,
     {", ".join(f'coalesce("{c}", 0) - coalesce(lag(coalesce("{c}", 0)) OVER w, 0) AS {c}_delta' for c in _COUNTER_LIST)}
@@ -333,7 +333,9 @@ pscored AS (
          + 1.1 * danmaku_delta + 1.3 * reply_delta + 1.4 * share_delta AS DOUBLE)
          * power(2.71828, -0.05 * ((epoch_us(batch_start + INTERVAL 60 SECOND) - epoch_us(collect_ts)) / 3600000000.0)) AS base_score
   FROM pgains
-),
+)"""
+
+TRIGGER_BATCH_LEADERBOARDS = f"""WITH {_DECODED}{_BATCHES}{_BATCH_SCORES},
 agg AS (
   SELECT batch_start, round_id, category, avg(base_score) AS avg_score, CAST(sum({_RAW_SUM}) AS BIGINT) AS sum_delta, count(*) AS cnt
   FROM pscored GROUP BY batch_start, round_id, category
@@ -343,6 +345,12 @@ SELECT batch_start, round_id,
   category, avg_score, sum_delta, cnt
 FROM agg"""
 
+TRIGGER_BATCH_TOP_VIDEOS = f"""WITH {_DECODED}{_BATCHES}{_BATCH_SCORES}
+SELECT batch_start, round_id, category, CAST(row_number() OVER w AS INTEGER) AS rn, bvid, title, base_score
+FROM pscored
+WINDOW w AS (PARTITION BY batch_start, category ORDER BY base_score DESC, bvid NULLS FIRST, "timestamp", "partition", "offset")
+QUALIFY row_number() OVER w <= 3"""
+
 TRIGGER_BATCH_AUDIT = f"""WITH {_DECODED}{_BATCHES},
 sizes AS (
   SELECT to_timestamp(floor(epoch_us("timestamp") / 60000000) * 60) AS batch_start, count(*) AS input_rows
@@ -382,3 +390,21 @@ SELECT round_id, category, round_start, avg_score,
        lag(avg_score) OVER w AS prev_avg_score, avg_score - lag(avg_score) OVER w AS momentum
 FROM summary
 WINDOW w AS (PARTITION BY category ORDER BY round_start, round_id NULLS FIRST)"""
+
+ENGAGEMENT_FADE_BY_CATEGORY = f"""WITH {_DECODED},
+seen AS (
+  SELECT *, lag(collect_ts) OVER (PARTITION BY bvid ORDER BY "timestamp", "partition", "offset") AS before,
+    CASE WHEN regexp_matches(pubdate, '^\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}$') THEN TRY_CAST(pubdate || '+08:00' AS TIMESTAMPTZ) END AS published
+  FROM gains
+),
+aged AS (
+  SELECT category, floor((epoch_us(collect_ts) - epoch_us(published)) / 3600000000.0) AS age,
+    {_RAW_SUM} AS gain, (epoch_us(collect_ts) - epoch_us(before)) / 3600000000.0 AS span
+  FROM seen WHERE bvid IS NOT NULL AND before < collect_ts
+),
+rates AS (SELECT category, age, sum(gain) / sum(span) AS rate FROM aged WHERE age BETWEEN 0 AND 720 GROUP BY ALL),
+fit AS (
+  SELECT category, count(*) AS ages, -regr_slope(ln(rate), age) AS decay_rate
+  FROM (SELECT * FROM rates WHERE rate > 0) GROUP BY category HAVING count(*) > 1
+)
+SELECT category, ages, decay_rate, CASE WHEN decay_rate > 0 THEN ln(2) / decay_rate END AS half_life_hours FROM fit"""

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendrank.config import COUNTERS, DEFAULT_SCORING, MARKER_CATEGORY, ScoringSettings
-from trendrank.operators import reports, scoring, state
+from trendrank.operators import replay, reports, scoring
 from trendrank.operators.analytics import sliding_sums
-from trendrank.sources.messages import decode, drop_markers, with_collect_ts
+from trendrank.sources.messages import ARRIVAL_ORDER, decode, drop_markers, with_collect_ts
 from trendrank.sources.tables import TOPIC_SCHEMA, read_if_written
 from trendrank.streaming import state_functions as sf
 
@@ -171,78 +171,76 @@ def read_round_reports(spark: SparkSession, out_dir: str, name: str = "round_cat
     return df.select(*cols)
 
 
-def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORING):
-    """A ``foreachBatch`` function with the scorer's original per-batch policy: keep
-    snapshots within retention of the batch's newest arrival, score only the batch's
-    highest round, and update last-seen counters from those rows alone. Both reports of a
-    batch are written: categories under ``reports``, top videos under ``top_videos``.
+def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORING, trigger_seconds: int = 60):
+    """A ``foreachBatch`` function with the scorer's original policy: of each trigger
+    interval only the highest round is scored, and only its rows update the last-seen
+    counters (:mod:`trendrank.operators.replay`).
 
-    Last-seen counters are a table versioned by batch id: batch ``B`` reads the newest
-    version below ``B`` and writes version ``B``, so a replayed batch sees the same state.
-    Each batch also writes one audit row (decoded rows, collection-time range, chosen
-    round, its rows and the outcome: scored, no_live_snapshots or no_round_id).
+    Intervals are fixed by arrival time, so results do not depend on how rows fall into
+    micro-batches. The newest interval may go on in the next micro-batch: it is reported,
+    its records are held, and it is scored anew with what follows. Every table is
+    partitioned by micro-batch, so a repeated one replaces its own rows:
+    ``category_reports``, ``top_videos``, ``audit``, ``held``, and ``last_seen``, where each
+    writes the counters of its own videos only.
     """
-    state_path = f"{out_dir}/last_seen"
 
-    def previous_state(spark: SparkSession, batch_id: int) -> DataFrame | None:
-        table = read_if_written(spark, state_path)
-        if table is None:
-            return None
-        below = table.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        return table.filter(F.col("version") == F.lit(below)).drop("version")
+    def before(spark: SparkSession, name: str, batch_id: int) -> DataFrame | None:
+        table = read_if_written(spark, f"{out_dir}/{name}")
+        return None if table is None else table.filter(F.col("batch_id") < batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs = with_collect_ts(decode(batch, keep=("partition", "offset", "timestamp")))
-        recs = recs.persist()
+        rows = batch.select(*TOPIC_SCHEMA.names)
+        held = before(spark, "held", batch_id)
+        if held is not None:
+            newest_held = held.agg(F.max("batch_id")).first()[0]
+            rows = rows.unionByName(held.filter(F.col("batch_id") == F.lit(newest_held)).drop("batch_id"))
+        rows = rows.persist()
+
+        def store(df: DataFrame, name: str) -> None:
+            _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_dir}/{name}", ["batch_id"])
+
         try:
-            as_of = recs.agg(F.max("timestamp")).scalar()
-            kept = reports.within_retention_at(recs, as_of, settings)
-            snaps = drop_markers(kept, settings.marker_category)
-            top_round = snaps.agg(F.max("round_id")).first()[0]
-            current = snaps.filter(F.col("round_id") == F.lit(top_round)).select(
-                "partition", "offset", "timestamp", *scoring.LIVE_FIELDS
-            )
-            saved = previous_state(spark, batch_id)
-            baseline = saved.select("bvid", *COUNTERS) if saved is not None else None
-            deltas = scoring.with_deltas(current, baseline)
-            scored = scoring.with_scores(deltas, settings, as_of=as_of)
-            top = reports.top_videos(scored, settings.top_n).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            _overwrite_partitions(top.select("batch_id", *reports.TOP_VIDEO_COLUMNS), f"{out_dir}/top_videos", ["batch_id"])
-            board = reports.category_leaderboard(scored).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            _overwrite_partitions(board.select("batch_id", *reports.CATEGORY_REPORT_COLUMNS), f"{out_dir}/reports", ["batch_id"])
-            audit = recs.agg(
-                F.count(F.lit(1)).alias("decoded_rows"),
-                F.min("collect_ts").alias("min_collect_ts"),
-                F.max("collect_ts").alias("max_collect_ts"),
-            ).select(
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "decoded_rows",
-                "min_collect_ts",
-                "max_collect_ts",
-                F.lit(top_round).cast("bigint").alias("round_id"),
-                F.lit(current.count()).cast("bigint").alias("round_rows"),
-            )
-            outcome = (
-                F.when(F.col("round_id").isNotNull(), F.lit("scored"))
-                .when(F.lit(snaps.isEmpty()), F.lit("no_live_snapshots"))
-                .otherwise(F.lit("no_round_id"))
-            )
-            _overwrite_partitions(audit.withColumn("outcome", outcome), f"{out_dir}/audit", ["batch_id"])
-            observed = state.last_observed(current)
-            base = saved if saved is not None else spark.createDataFrame([], observed.schema)
-            merged = state.upsert_last_seen(base, observed).withColumn("version", F.lit(batch_id).cast("bigint"))
-            _overwrite_partitions(merged, state_path, ["version"])
+            start = replay.batch_start(F.col("timestamp"), trigger_seconds)
+            newest = rows.agg(F.max(start)).first()[0]
+            processed = replay.processed_rows(replay.batched_records(rows, trigger_seconds), trigger_seconds, settings).persist()
+            seen = before(spark, "last_seen", batch_id)
+            if seen is not None:
+                mine = processed.select(F.col("bvid").alias("mine")).distinct()
+                seen = seen.join(mine, F.col("bvid").eqNullSafe(F.col("mine")), "left_semi")
+                seen = seen.groupBy("bvid").agg(F.max_by(F.struct(*COUNTERS), "batch_id").alias("last")).select("bvid", "last.*")
+            scored = replay.scored_batches(processed, trigger_seconds, settings, baseline=seen).persist()
+            board = reports.category_leaderboard(scored, group=replay.BATCH)
+            store(board.select("batch_start", *reports.CATEGORY_REPORT_COLUMNS), "category_reports")
+            top = reports.top_videos(scored, settings.top_n, group=replay.BATCH, nulls_first=True)
+            store(top.select("batch_start", *reports.TOP_VIDEO_COLUMNS), "top_videos")
+            store(replay.batch_audit(rows, trigger_seconds, settings), "audit")
+            closed = processed.filter(F.col("batch_start") < F.lit(newest))
+            last = F.max_by(F.struct(*[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTERS]), F.struct(*ARRIVAL_ORDER)).alias("last")
+            store(closed.groupBy("bvid").agg(last).select("bvid", "last.*"), "last_seen")
+            store(rows.filter(start == F.lit(newest)), "held")
+            scored.unpersist()
+            processed.unpersist()
         finally:
-            recs.unpersist()
+            rows.unpersist()
 
     return write
 
 
+def read_trigger_reports(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """``category_reports``, ``top_videos`` or ``audit`` of every trigger interval, each as
+    the last micro-batch with records of it left it."""
+    rows = spark.read.parquet(f"{out_dir}/{name}")
+    newest = rows.groupBy("batch_start").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["batch_start", "batch_id"], "left_semi").drop("batch_id")
+
+
 def stream_latest_round_reports(
     stream: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
 ) -> StreamingQuery:
-    writer = distinct_stream(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(latest_round_writer(out_dir))
+    """The scorer's original policy: see :func:`latest_round_writer`."""
+    sink = latest_round_writer(out_dir, trigger_seconds=trigger_seconds)
+    writer = distinct_stream(stream).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.queryName("stream_latest_round_reports").start()
 
