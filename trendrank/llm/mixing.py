@@ -28,9 +28,7 @@ LARGE = 64
 
 def words(text: Column) -> Column:
     """The number of words between ASCII white space; 0 for a null text."""
-    spaces = F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]+(?=[^\x20\x09-\x0D])"))
-    first = F.when(text.rlike(r"\A[^\x20\x09-\x0D]"), 1).otherwise(0)
-    return F.coalesce(spaces + first, F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:

@@ -63,7 +63,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of all personal data, by start and then kind."""
     spans = [(s, 0, e) for s, e in emails(text)]
     for m in find_ip(text):
-        if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m.group().split(".")):
+        if all(len(p) < 4 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m.group().split("."))):
             spans.append((m.start(), 1, m.end()))
     for m in find_card(text):
         number = m.group().replace(" ", "").replace("-", "")
@@ -156,20 +156,22 @@ def revealing_words(near: DataFrame, frequencies: DataFrame, total: int) -> Data
 def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, but with ``spans``: an array of ``(start, kind, end)`` in
     order, code points, end exclusive. Kinds 0 to 3 are ``KINDS``; 4 is a word to generalise
-    and 5 one to remove. A null text counts as empty. Every row stays, repeated ones too."""
-    found = docs.withColumn("_found", detect(F.col(text))).drop(text)
-    rows = checkpoint(found.select("*", "_found.*").drop("_found").withColumn("_row", F.monotonically_increasing_id()))
-    near = rows.where(F.size("near") > 0).select("_row", F.explode("near").alias("n")).select("_row", "n.*")
+    and 5 one to remove. A null text counts as empty. Every row stays, repeated ones too. A
+    column ``spans`` that ``docs`` has already is replaced."""
+    found = docs.withColumn("_found", detect(F.col(text))).drop(text, "spans")
+    parts = {"spans": F.col("_found.spans"), "_near": F.col("_found.near"), "_places": F.col("_found.places")}
+    rows = checkpoint(found.withColumns(parts).drop("_found").withColumn("_row", F.monotonically_increasing_id()))
+    near = rows.where(F.size("_near") > 0).select("_row", F.explode("_near").alias("n")).select("_row", "n.*")
     revealing = revealing_words(near, document_frequencies(docs, text), rows.count())
     kind = F.when(F.col("disclosure") >= REMOVE, 5).otherwise(4)
     words = near.join(revealing, ["value", "word"]).groupBy("_row", "first", "many").agg(F.max(kind).alias("kind"))
-    words = words.groupBy("_row").agg(F.collect_list(F.struct("first", "many", "kind")).alias("words"))
-    joined = rows.drop("near").join(words, "_row", "left").drop("_row")
-    everywhere = F.flatten(F.transform("words", lambda w: F.transform(
-        F.slice("places", w["first"] + 1, w["many"]), lambda p: F.struct(p["start"].alias("start"), w["kind"].alias("kind"), p["end"].alias("end"))
+    words = words.groupBy("_row").agg(F.collect_list(F.struct("first", "many", "kind")).alias("_words"))
+    joined = rows.drop("_near").join(words, "_row", "left").drop("_row")
+    everywhere = F.flatten(F.transform("_words", lambda w: F.transform(
+        F.slice("_places", w["first"] + 1, w["many"]), lambda p: F.struct(p["start"].alias("start"), w["kind"].alias("kind"), p["end"].alias("end"))
     )))
     none = F.array().cast(f"array<{SPAN}>")
-    return joined.withColumn("spans", F.sort_array(F.concat("spans", F.coalesce(everywhere, none)))).drop("words", "places")
+    return joined.withColumn("spans", F.sort_array(F.concat("spans", F.coalesce(everywhere, none)))).drop("_words", "_places")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

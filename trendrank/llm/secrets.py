@@ -7,6 +7,7 @@ single owner looks like a live credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,33 +40,62 @@ KINDS = (
 EXAMPLE_OWNERS = 3
 
 
+# Running totals are taken over so many numbers at a time. Spark copies an array to add to
+# it, so in one go they would take time with the square of their number.
+TOTALS = 300
+
+
+def totals_before(numbers: Column) -> Column:
+    """For each element of an array of ints, the sum of those before it."""
+
+    def one_go(array: Column) -> Column:
+        start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("before"))
+        step = lambda s, x: F.struct((s["sum"] + x).alias("sum"), F.concat(s["before"], F.array(s["sum"])).alias("before"))
+        return F.aggregate(array, start, step, lambda s: s["before"])
+
+    def all_of(array: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(array), F.lit(TOTALS))
+        return F.transform(starts, lambda i: F.slice(array, i, TOTALS))
+
+    def joined(parts: Column) -> Column:
+        sums = F.transform(parts, lambda p: F.aggregate(p, F.lit(0), lambda s, x: s + x))
+        return F.flatten(F.zip_with(F.transform(parts, one_go), one_go(sums), lambda p, base: F.transform(p, lambda x: x + base)))
+
+    return bound(numbers, lambda array: bound(all_of(array), joined))
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def found(text: Column, kind: Kind) -> Column:
     """All matches of one kind as an array of ``(kind, start, end, value)``, positions in
     code points. The text between matches, from ``split``, gives their positions."""
     whole = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(kind.group)) if kind.group else whole
     gaps = F.transform(F.split(text, kind.pattern, -1), F.char_length)
-    pieces = F.arrays_zip(gaps.alias("gap"), whole.alias("match"), values.alias("value"))
-    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    lengths = F.transform(whole, F.char_length)
+    # After the last match comes one more gap.
+    pieces = F.arrays_zip(gaps.alias("gap"), lengths.alias("length"), values.alias("value"))
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.coalesce(F.char_length(piece["match"]), F.lit(0))
-        span = F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value")
-        )
-        keep = F.char_length(piece["value"]) >= kind.least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+    def spans(pieces: Column) -> Column:
+        before = totals_before(F.transform(pieces, lambda p: p["gap"] + F.coalesce(p["length"], F.lit(0))))
+        placed = F.zip_with(pieces, before, lambda p, at: F.struct(
+            F.lit(kind.name).alias("kind"), (at + p["gap"]).alias("start"), (at + p["gap"] + p["length"]).alias("end"), p["value"].alias("value")
+        ))
+        return F.filter(placed, lambda s: F.char_length(s["value"]) >= kind.least)
 
-    spans = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(kind.pattern), spans).otherwise(none)
+    none = F.array().cast("array<struct<kind:string,start:int,end:int,value:string>>")
+    return F.when(text.rlike(kind.pattern), bound(pieces, spans)).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``docs`` without its text, but with ``secrets``: per text an array of ``(kind, start,
     end, owners, repositories, live)`` in order of start, then kind. ``live`` says that fewer
     than ``example_owners`` owners have the value. Null texts hold none; a null owner or
-    repository is not counted. Every row stays, repeated ones too."""
+    repository is not counted. Every row stays, repeated ones too. A column ``secrets`` that
+    ``docs`` has already is replaced."""
     content = F.coalesce(F.col(text), F.lit(""))
     spans = F.concat(*[found(content, k) for k in KINDS])
     rows = checkpoint(docs.withColumn("_spans", spans).drop(text).withColumn("_row", F.monotonically_increasing_id()))
@@ -87,7 +117,7 @@ def find_secrets(docs: DataFrame, repository: str, owner: str, text: str = "text
     span = F.struct("s.start", order.alias("nth"), "s.end", "s.kind", "owners", "repositories", "live")
     spans = judged.groupBy("_row").agg(F.sort_array(F.collect_list(span)).alias("secrets"))
     none = F.array().cast(spans.schema["secrets"].dataType)
-    joined = rows.drop("_spans").join(spans, "_row", "left").drop("_row")
+    joined = rows.drop("_spans", "secrets").join(spans, "_row", "left").drop("_row")
     return joined.withColumn("secrets", F.coalesce("secrets", none))
 
 
