@@ -172,6 +172,25 @@ def test_search_scores_every_word_of_a_long_text(spark):
         assert np.allclose([got[q, n].score for n in range(1, 11)], [-s for s, _ in best])
 
 
+def test_search_skips_blocks_that_cannot_win():
+    """Texts in two made-up languages: a query needs few blocks, and its best stay the same."""
+    rng = np.random.default_rng(6)
+    texts = [[f"{'ab'[i % 2]}{x}" for x in rng.zipf(1.3, 80) % 300] for i in range(2_000)]
+    known: dict[str, int] = {}
+    index = search.Index(search.pack(list(range(2_000)), [search.count_terms(" ".join(t), known) for t in texts])["index"], 80.0)
+    queries = []
+    for text in texts[:40]:
+        terms = np.sort(search.count_terms(" ".join(text), known)[0])
+        queries.append((terms, np.log(2_000 / index.size[np.searchsorted(index.term, terms)])))
+    skipped = []
+    scored = index.rough_scores
+    index.rough_scores = lambda *a: skipped.append(scored(*a)) or skipped[-1]
+    for (terms, value), (ids, scores) in zip(queries, index.best(queries, 10), strict=True):
+        every = index.score(np.arange(2_000), np.searchsorted(index.term, terms), value)
+        assert ids.tolist() == np.lexsort((np.arange(2_000), -every))[:10].tolist() and np.array_equal(scores, every[ids])
+    assert (skipped[0] == -1).mean() > 0.4
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(150, 24))
