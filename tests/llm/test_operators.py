@@ -188,7 +188,7 @@ def test_search_skips_blocks_that_cannot_win():
     for (terms, value), (ids, scores) in zip(queries, index.best(queries, 10), strict=True):
         every = index.score(np.arange(2_000), np.searchsorted(index.term, terms), value)
         assert ids.tolist() == np.lexsort((np.arange(2_000), -every))[:10].tolist() and np.array_equal(scores, every[ids])
-    assert (skipped[0] == -1).mean() > 0.4
+    assert (skipped[0][0] == -1).mean() > 0.4
 
 
 def test_vector_links_equal_all_pairs(spark):
