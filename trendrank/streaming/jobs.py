@@ -84,7 +84,9 @@ def land_message_stream(
 
 def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
     recs = with_collect_ts(decode(distinct_stream(stream), keep=("partition", "offset", "timestamp")))
-    return recs.filter(scoring.is_live(settings)).select("partition", "offset", "timestamp", *scoring.LIVE_FIELDS)
+    # Without nulls, counters stay integers in pandas, which would round large ones otherwise.
+    known = {c: F.coalesce(c, F.lit(0)) for c in COUNTERS}
+    return recs.filter(scoring.is_live(settings)).select("partition", "offset", "timestamp", *scoring.LIVE_FIELDS).withColumns(known)
 
 
 def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
@@ -261,6 +263,8 @@ def windowed_slots_stream(
     (:func:`sliding_from_slots`), so state holds one entry per category and slot rather
     than one per category and overlapping window."""
     scored = scoring.with_scores(delta_stream(stream, settings), settings)
+    # No snapshot is collected after it arrived: one dated ahead would close all slots before it.
+    scored = scored.withColumn("collect_ts", F.least("collect_ts", "timestamp"))
     slots = (
         scored.withWatermark("collect_ts", watermark)
         .groupBy(F.window("collect_ts", slide).alias("w"), "category")
