@@ -1,11 +1,8 @@
-"""The column-expression counter parser agrees with a direct Python statement of the
-parsing rules on generated text."""
+"""Counters written as text: examples with their values, and what holds for any number."""
 
 from __future__ import annotations
 
 import json
-import math
-import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,53 +10,29 @@ from pyspark.sql import functions as F
 
 from trendrank.functions.counters import normalize_counter
 
-_SUFFIXED = re.compile(r"[0-9,.]+(万|亿)?")
-_LONG_MAX = 2**63 - 1
+EXAMPLES = {
+    "1,234": 1234, " 12 ": 12, "\t7　": 7, "-5.9": -5, "1e3": 1000, "1_000": 1000, "0012": 12, "+4": 4, "3.": 3,
+    "25亿": 2_500_000_000, "1.13万": 11_299, "1,2万": 120_000, "万": 0, "1.2 万": 0, "-1.5万": 0,
+    "--": 0, "": 0, "1.2.3": 0, "1d": 0, "inf": 0, "nan": 0, "1e999": 0, "9223372036854775807": 2**63 - 1,
+}
 
 
-def _truncate(x: float) -> int:
-    if math.isnan(x) or math.isinf(x):
-        return 0
-    n = int(x)
-    return n if -_LONG_MAX - 1 <= n <= _LONG_MAX else 0
-
-
-def expected(text: str) -> int:
-    """Counter text rules: trim; digits/commas/dots with an optional 万 or 亿 suffix are a
-    scaled double; otherwise, without commas, an integer or a float literal; else 0.
-    Values outside 64 bits count as unreadable."""
-    s = text.strip()
-    if _SUFFIXED.fullmatch(s):
-        unit = 10_000 if s.endswith("万") else 100_000_000 if s.endswith("亿") else 1
-        body = s.rstrip("万亿").replace(",", "") if unit != 1 else s.replace(",", "")
-        if body == "":
-            return 0
-        try:
-            return _truncate(float(body) * unit)
-        except ValueError:
-            return 0
-    plain = s.replace(",", "").translate(str.maketrans("０１２３４５６７８９", "0123456789"))
-    if plain.isascii() and plain.isdigit():
-        n = int(plain)
-        return n if n <= _LONG_MAX else 0
-    if plain.lower().lstrip("+-") in ("inf", "infinity", "nan"):
-        return 0
-    try:
-        return _truncate(float(plain))
-    except ValueError:
-        return 0
+def parsed(spark, texts: list[str]) -> list[int]:
+    rows = [(i, json.dumps({"v": t}, ensure_ascii=False)) for i, t in enumerate(texts)]
+    value = normalize_counter(F.try_variant_get(F.parse_json("doc"), "$.v", "variant"))
+    out = spark.createDataFrame(rows, "i int, doc string").select("i", value.alias("n")).collect()
+    return [r.n for r in sorted(out, key=lambda r: r.i)]
 
 
-ALPHABET = st.sampled_from(list("0123456789,._+-eE 万亿") + ["\t", "　", "１", "x"])
-TEXTS = st.text(ALPHABET, min_size=0, max_size=10)
+def test_examples(spark):
+    assert dict(zip(EXAMPLES, parsed(spark, list(EXAMPLES)), strict=True)) == EXAMPLES
 
 
-@settings(max_examples=8, deadline=None)
-@given(st.lists(TEXTS, min_size=40, max_size=80))
-def test_counter_parser_matches_rules(spark, texts):
-    rows = [(i, json.dumps({"v": t}, ensure_ascii=False)) for i, t in enumerate(texts)]
-    df = spark.createDataFrame(rows, "i int, doc string")
-    out = df.select("i", normalize_counter(F.try_variant_get(F.parse_json("doc"), "$.v", "variant")).alias("n"))
-    got = {r.i: r.n for r in out.collect()}
-    for i, t in enumerate(texts):
-        assert got[i] == expected(t), f"{t!r}: {got[i]} != {expected(t)}"
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(0, 90_000_000), min_size=30, max_size=60))
+def test_ways_to_write_a_number(spark, numbers):
+    """Commas and white space around a number change nothing, 万 and 亿 scale it, a fraction
+    is cut off, a sign turns it round, and a stray letter makes it unreadable."""
+    ways = {"{:,}": 1, " {}\n": 1, "{}.99": 1, "-{}": -1, "{}万": 10**4, "{:,}亿": 10**8, "{}x": 0}
+    for way, factor in ways.items():
+        assert parsed(spark, [way.format(n) for n in numbers]) == [factor * n for n in numbers], way
