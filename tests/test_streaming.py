@@ -39,7 +39,9 @@ def _split_topic(src_dir: str, dest: str, parts: int) -> list[str]:
 
 
 def _stage(files: list[str], folder: str) -> None:
+    """Land files in the given order; the file source reads the oldest modification first."""
     for f in files:
+        os.utime(f)
         os.link(f, os.path.join(folder, os.path.basename(f)))
         time.sleep(0.05)
 
@@ -51,8 +53,10 @@ def split_topic(data_root, scratch_dir):
     return os.path.join(data_root, "sf0.001"), _split_topic(os.path.join(data_root, "sf0.001"), parts, 4)
 
 
-def test_deltas_survive_restart(spark, split_topic, scratch_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_deltas_survive_restart_in_any_order(spark, split_topic, scratch_dir, newest_first):
     base, files = split_topic
+    files = files[::-1] if newest_first else files
     prepare_session(spark)
     jobs.use_rocksdb_state(spark)
     source = os.path.join(scratch_dir, "source")
@@ -65,11 +69,13 @@ def test_deltas_survive_restart(spark, split_topic, scratch_dir):
     q = jobs.stream_deltas(jobs.file_topic_stream(spark, source, max_files_per_trigger=1), sink, ckpt)
     q.awaitTermination()
     assert q.exception() is None
-    assert_same(spark.read.parquet(sink), base, topic_sql.COUNTER_GAINS)
+    assert_same(jobs.read_deltas(spark, sink), base, topic_sql.COUNTER_GAINS)
 
 
-def test_round_reports_survive_restart(spark, split_topic, scratch_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_round_reports_survive_restart_in_any_order(spark, split_topic, scratch_dir, newest_first):
     base, files = split_topic
+    files = files[::-1] if newest_first else files
     prepare_session(spark)
     source = os.path.join(scratch_dir, "source")
     os.makedirs(source)
@@ -84,8 +90,10 @@ def test_round_reports_survive_restart(spark, split_topic, scratch_dir):
     assert_same(jobs.read_round_reports(spark, out, "round_top_videos"), base, topic_sql.TOP_VIDEOS_PER_ROUND)
 
 
-def test_landing_and_first_seen_across_batches(spark, split_topic, scratch_dir):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_landing_and_first_seen_across_batches(spark, split_topic, scratch_dir, newest_first):
     base, files = split_topic
+    files = files[::-1] if newest_first else files
     prepare_session(spark)
     source = os.path.join(scratch_dir, "source")
     os.makedirs(source)
@@ -94,4 +102,4 @@ def test_landing_and_first_seen_across_batches(spark, split_topic, scratch_dir):
     jobs.land_message_stream(jobs.file_topic_stream(spark, source, max_files_per_trigger=1), land, land + "-ckpt").awaitTermination()
     jobs.stream_first_seen(jobs.file_topic_stream(spark, source, max_files_per_trigger=1), first, first + "-ckpt").awaitTermination()
     assert_same(spark.read.schema(TOPIC_SCHEMA).parquet(land), base, topic_sql.DISTINCT_TOPIC_RECORDS)
-    assert_same(spark.read.parquet(first), base, topic_sql.FIRST_SNAPSHOT_PER_VIDEO)
+    assert_same(jobs.read_first_seen(spark, first), base, topic_sql.FIRST_SNAPSHOT_PER_VIDEO)

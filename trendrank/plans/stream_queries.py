@@ -37,13 +37,13 @@ def land_message_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_deltas(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_deltas")
     _finish(jobs.stream_deltas(_source(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    return jobs.read_deltas(spark, f"{out}/table")
 
 
 def stream_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     out = work_dir(spark, "stream_first_seen")
     _finish(jobs.stream_first_seen(_source(spark, base_dir), f"{out}/table", f"{out}/checkpoint"))
-    return spark.read.parquet(f"{out}/table")
+    return jobs.read_first_seen(spark, f"{out}/table")
 
 
 def stream_round_reports(spark: SparkSession, base_dir: str) -> DataFrame:

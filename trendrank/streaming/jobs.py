@@ -9,6 +9,8 @@ is available and stop (``available_now``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,12 @@ def distinct_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(RECORD_KEY)
 
 
+def decoded_stream(stream: DataFrame) -> DataFrame:
+    """Decoded records, copies included. Decoding is the main cost, and a topic or file may
+    have fewer splits than the cluster has cores, so the raw records are spread first."""
+    return decode(stream.repartition("partition", "offset"), keep=("partition", "offset", "timestamp"))
+
+
 def _start(df: DataFrame, sink: str, checkpoint: str, available_now: bool, trigger_seconds: int, name: str) -> StreamingQuery:
     writer = df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
@@ -82,40 +90,74 @@ def land_message_stream(
     return _start(distinct_stream(stream), sink, checkpoint, available_now, trigger_seconds, "land_message_stream")
 
 
-def live_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
-    recs = with_collect_ts(decode(distinct_stream(stream), keep=("partition", "offset", "timestamp")))
-    # Without nulls, counters stay integers in pandas, which would round large ones otherwise.
-    known = {c: F.coalesce(c, F.lit(0)) for c in COUNTERS}
-    return recs.filter(scoring.is_live(settings)).select("partition", "offset", "timestamp", *scoring.LIVE_FIELDS).withColumns(known)
-
-
 def delta_stream(stream: DataFrame, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
-    """Live snapshots with gains against each video's last counters, kept as keyed state
-    that survives restarts and never expires."""
-    return live_stream(stream, settings).groupBy("bvid").applyInPandasWithState(
-        sf.counter_deltas, sf.DELTAS_OUTPUT, sf.DELTAS_STATE, "append", "NoTimeout"
+    """Live snapshots with their gains since the video's previous one in arrival order, and
+    corrections where that one is read later (:class:`state_functions.CounterGains`)."""
+    recs = with_collect_ts(decoded_stream(stream)).filter(scoring.is_live(settings))
+    numbers = {c: F.coalesce(c, F.lit(0)) for c in COUNTERS} | {
+        "arrived_us": F.unix_micros("timestamp"),
+        "collected_us": F.unix_micros("collect_ts"),
+        "round_id": F.coalesce("round_id", F.lit(sf.NOTHING)),
+    }
+    snapshot = F.array(*[numbers.get(n, F.col(n)).cast("bigint") for n in sf.SNAPSHOT_NUMBERS])
+    gains = (
+        recs.select("bvid", "title", "category", snapshot.alias("snapshot"))
+        .groupBy("bvid")
+        .transformWithStateInPandas(sf.CounterGains(), outputStructType=sf.GAINS_OUTPUT, outputMode="Append", timeMode="None")
+    )
+    number = {n: F.col("snapshot")[i] for i, n in enumerate(sf.SNAPSHOT_NUMBERS)}
+    return gains.select(
+        number["partition"].cast("int").alias("partition"),
+        number["offset"].alias("offset"),
+        F.timestamp_micros(number["arrived_us"]).alias("timestamp"),
+        "bvid",
+        "title",
+        "category",
+        F.nullif(number["round_id"], F.lit(sf.NOTHING)).alias("round_id"),
+        F.timestamp_micros(number["collected_us"]).alias("collect_ts"),
+        *[F.col("gains")[i].alias(d) for i, d in enumerate(sf.DELTA_NAMES)],
+        "measured_from",
+        "correction",
     )
 
 
+def settled_gains(emitted: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """One row per snapshot from the rows that :func:`delta_stream` emitted for it: its gains
+    as measured from its nearest predecessor, and its ``attributes``."""
+    gains = F.max_by(F.struct(*sf.DELTA_NAMES), "measured_from").alias("gains")
+    own = F.first(F.when(~F.col("correction"), F.struct("bvid", *attributes)), ignorenulls=True).alias("own")
+    return emitted.groupBy("partition", "offset").agg(own, gains).select("partition", "offset", "own.*", "gains.*")
+
+
 def stream_deltas(
     stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
 ) -> StreamingQuery:
-    out = delta_stream(stream).select("partition", "offset", "bvid", *sf.DELTA_NAMES)
+    """Append gains and corrections to ``sink``; :func:`read_deltas` gives the gains that hold."""
+    out = delta_stream(stream).select("partition", "offset", "bvid", *sf.DELTA_NAMES, "measured_from", "correction")
     return _start(out, sink, checkpoint, available_now, trigger_seconds, "stream_deltas")
 
 
+def read_deltas(spark: SparkSession, sink: str) -> DataFrame:
+    return settled_gains(spark.read.parquet(sink))
+
+
 def stream_first_seen(
     stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True, trigger_seconds: int = 60
 ) -> StreamingQuery:
-    """Each video's first snapshot in arrival order, emitted once."""
-    decoded = decode(distinct_stream(stream), keep=("partition", "offset", "timestamp"))
-    snaps = drop_markers(decoded, MARKER_CATEGORY).filter(F.col("bvid").isNotNull())
-    firsts = snaps.groupBy("bvid").applyInPandasWithState(
+    """Each video's first snapshot in arrival order, emitted once, and again only where an
+    earlier arrival is read later; :func:`read_first_seen` gives the first of each video."""
+    snaps = drop_markers(decoded_stream(stream), MARKER_CATEGORY).filter(F.col("bvid").isNotNull())
+    firsts = snaps.withColumn("arrived_us", F.unix_micros("timestamp")).groupBy("bvid").applyInPandasWithState(
         sf.first_sighting, sf.FIRST_SEEN_OUTPUT, sf.FIRST_SEEN_STATE, "append", "NoTimeout"
     )
     return _start(firsts, sink, checkpoint, available_now, trigger_seconds, "stream_first_seen")
 
 
+def read_first_seen(spark: SparkSession, sink: str) -> DataFrame:
+    row = F.min_by(F.struct("partition", "offset", "round_id", "category"), F.struct(*sf.POSITION)).alias("row")
+    return spark.read.parquet(sink).groupBy("bvid").agg(row).select("bvid", "row.*")
+
+
 def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
@@ -128,31 +170,32 @@ def _overwrite_partitions(df: DataFrame, path: str, partitions: list[str]) -> No
 def round_report_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORING):
     """A ``foreachBatch`` function that keeps per-round reports current.
 
-    The batch's scored rows land under ``scored/round_id=R/batch_id=B`` (a replayed batch
-    overwrites its own folders), then every round the batch touched is re-ranked from all
-    of its scored rows and its report partitions are replaced. A micro-batch is bounded
-    by the trigger size, so its rows are grouped by round before writing: one file per
-    round and batch.
+    The batch's gains and corrections land under ``gains/round_id=R/batch_id=B`` (a replayed
+    batch overwrites its own folders), then every round the batch touched is scored and
+    ranked from all of its rows and its report partitions are replaced. A micro-batch is
+    bounded by the trigger size, so its rows are grouped by round before writing: one file
+    per round and batch.
     """
-    scored_path = f"{out_dir}/scored"
+    gains_path = f"{out_dir}/gains"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        scored = scoring.with_scores(batch, settings).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        scored = scored.persist()
+        gains = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
         try:
-            if scored.isEmpty():
+            if gains.isEmpty():
                 return
-            _overwrite_partitions(scored.repartition("round_id"), scored_path, ["round_id", "batch_id"])
-            touched = scored.select("round_id").distinct()
-            history = spark.read.parquet(scored_path).withColumn("round_id", F.col("round_id").cast("bigint"))
+            _overwrite_partitions(gains.repartition("round_id"), gains_path, ["round_id", "batch_id"])
+            touched = gains.select("round_id").distinct()
+            history = spark.read.parquet(gains_path).withColumn("round_id", F.col("round_id").cast("bigint"))
             rows = history.join(touched, history["round_id"].eqNullSafe(touched["round_id"]), "left_semi")
+            attributes = ["timestamp", "title", "category", "round_id", "collect_ts"]
+            rows = scoring.with_scores(settled_gains(rows, attributes), settings)
             board = reports.category_leaderboard(rows).select(*reports.CATEGORY_REPORT_COLUMNS)
             top = reports.top_videos(rows, settings.top_n).select(*reports.TOP_VIDEO_COLUMNS)
             _overwrite_partitions(board.repartition("round_id"), f"{out_dir}/round_category_reports", ["round_id"])
             _overwrite_partitions(top.repartition("round_id"), f"{out_dir}/round_top_videos", ["round_id"])
         finally:
-            scored.unpersist()
+            gains.unpersist()
 
     return write
 
@@ -261,8 +304,10 @@ def windowed_slots_stream(
     score, finalised once the ``watermark`` passes the slot. A 24-hour window sliding by
     the slot width is then a range sum over 288 consecutive slots
     (:func:`sliding_from_slots`), so state holds one entry per category and slot rather
-    than one per category and overlapping window."""
-    scored = scoring.with_scores(delta_stream(stream, settings), settings)
+    than one per category and overlapping window. A finished slot takes no corrections, so
+    gains count as measured when first read."""
+    gains = delta_stream(stream, settings).filter(~F.col("correction"))
+    scored = scoring.with_scores(gains, settings)
     # No snapshot is collected after it arrived: one dated ahead would close all slots before it.
     scored = scored.withColumn("collect_ts", F.least("collect_ts", "timestamp"))
     slots = (

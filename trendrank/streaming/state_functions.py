@@ -1,7 +1,7 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""Per-key state of the streaming jobs.
 
 Each function sees one key's rows of one micro-batch (as pandas frames) and its saved
-state; the work is vectorised with numpy and the state is one small tuple per key.
+state; the work is vectorised with numpy.
 """
 
 from __future__ import annotations
@@ -10,60 +10,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from trendrank.config import COUNTERS
 
 DELTA_NAMES = [f"{c}_delta" for c in COUNTERS]
+POSITION = ["arrived_us", "partition", "offset"]
+
+# The numbers of a snapshot, in the order in which they are packed into one array: its
+# arrival position, then what it says.
+SNAPSHOT_NUMBERS = [*POSITION, "round_id", "collected_us", *COUNTERS]
+# Stands for a missing round number, and for the position of a predecessor that there is not.
+NOTHING = -(2**63)
 
 # Output and state schemas (DDL) of the stateful steps.
-DELTAS_OUTPUT = (
-    "partition int, offset bigint, timestamp timestamp, bvid string, title string, category string, "
-    "round_id bigint, collect_ts timestamp, "
-    + ", ".join(f"`{c}` bigint" for c in COUNTERS)
-    + ", "
-    + ", ".join(f"{d} bigint" for d in DELTA_NAMES)
+GAINS_OUTPUT = (
+    "bvid string, title string, category string, snapshot array<bigint>, gains array<bigint>, "
+    "measured_from array<bigint>, correction boolean"
 )
-DELTAS_STATE = ", ".join(f"`{c}` bigint" for c in COUNTERS)
+FIRST_SEEN_OUTPUT = "bvid string, partition int, offset bigint, round_id bigint, category string, arrived_us bigint"
+FIRST_SEEN_STATE = "arrived_us bigint, partition int, offset bigint"
 
-FIRST_SEEN_OUTPUT = "bvid string, partition int, offset bigint, round_id bigint, category string"
-FIRST_SEEN_STATE = "seen boolean"
+_WIDTH = len(SNAPSHOT_NUMBERS)
+_COUNTERS_AT = _WIDTH - len(COUNTERS)
+_DAY_US = 24 * 3600 * 1_000_000
 
-_ORDER = ["timestamp", "partition", "offset"]
-_PASS_THROUGH = ["partition", "offset", "timestamp", "bvid", "title", "category", "round_id", "collect_ts"]
 
+class CounterGains(StatefulProcessor):
+    """Difference each snapshot against the video's previous one in arrival order, in
+    whatever order they are read.
 
-def counter_deltas(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Difference each row against the video's previous row in arrival order; the first
-    row of the batch is differenced against the saved counters (0 when never seen). The
-    last row's counters become the new state. State never expires."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    if batch.empty:
-        return
-    batch = batch.sort_values(_ORDER, kind="mergesort").drop_duplicates(["partition", "offset"])
-    current = batch[list(COUNTERS)].fillna(0).astype("int64").to_numpy()
-    start = np.array(state.get, dtype="int64") if state.exists else np.zeros(len(COUNTERS), dtype="int64")
-    previous = np.vstack([start[None, :], current[:-1]])
-    out = batch[_PASS_THROUGH].copy()
-    for i, c in enumerate(COUNTERS):
-        out[c] = current[:, i]
-        out[DELTA_NAMES[i]] = current[:, i] - previous[:, i]
-    state.update(tuple(int(v) for v in current[-1]))
-    yield out
+    State keeps the numbers of a video's snapshots, packed by day of arrival, and never
+    expires. A micro-batch writes only the days that it adds to, and reads their neighbours.
+    A snapshot that arrived between two known ones changes the gains of the later one: that
+    one is emitted again as a ``correction``, without its title and category. Of all rows
+    emitted for a snapshot, the one measured from the latest position holds
+    (:func:`trendrank.streaming.jobs.settled_gains`). Copies are dropped.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.slices = handle.getValueState("slices", "numbers array<bigint>")
+        self.packed = handle.getMapState("packed", "slice bigint", "snapshots binary")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        # Pandas costs about a millisecond per step and video, so the work is done on arrays.
+        frames = [frame for frame in rows if len(frame)]
+        if not frames:
+            return
+        new = np.vstack([number for frame in frames for number in frame["snapshot"]])
+        # The last place answers for rows that are not of this micro-batch.
+        texts = {c: np.concatenate([*[frame[c].to_numpy(dtype=object) for frame in frames], [None]]) for c in ("title", "category")}
+        known = list(self.slices.get()[0]) if self.slices.exists() else []
+        touched = set((new[:, 0] // _DAY_US).tolist())
+        everything = sorted(touched.union(known))
+        near = {n for i, s in enumerate(everything) if s in touched for n in everything[max(i - 1, 0) : i + 2]}
+        old = [np.frombuffer(self.packed.getValue((s,))[0], dtype="int64") for s in sorted(near.intersection(known))]
+        old = np.concatenate([np.empty(0, dtype="int64"), *old]).reshape(-1, _WIDTH)
+
+        merged = np.vstack([old, new])
+        source = np.concatenate([np.full(len(old), -1), np.arange(len(new))])
+        order = np.lexsort((merged[:, 2], merged[:, 1], merged[:, 0]))
+        merged, source = merged[order], source[order]
+        copy = np.zeros(len(merged), dtype=bool)
+        copy[1:] = (merged[1:, :3] == merged[:-1, :3]).all(axis=1)
+        merged, source = merged[~copy], source[~copy]
+
+        fresh = source >= 0
+        if not fresh.any():
+            return
+        after_fresh = np.concatenate([[False], fresh[:-1]])
+        number = merged[:, 0] // _DAY_US
+        for s in set(number[fresh].tolist()):
+            self.packed.updateValue((s,), (merged[number == s].tobytes(),))
+        if len(everything) > len(known):
+            self.slices.update((everything,))
+
+        emitted = np.flatnonzero(fresh | after_fresh)
+        current, previous = merged[emitted], merged[emitted - 1]
+        if emitted[0] == 0:
+            previous[0, :3], previous[0, 3:] = NOTHING, 0
+        yield pd.DataFrame(
+            {
+                "bvid": [key[0]] * len(emitted),
+                "title": texts["title"][source[emitted]],
+                "category": texts["category"][source[emitted]],
+                "snapshot": list(current),
+                "gains": list(current[:, _COUNTERS_AT:] - previous[:, _COUNTERS_AT:]),
+                "measured_from": list(previous[:, :3]),
+                "correction": ~fresh[emitted],
+            }
+        )
+
+    def close(self) -> None:
+        pass
 
 
 def first_sighting(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit a video's first snapshot in arrival order once; later ones are ignored."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
+    """Emit a video's first snapshot in arrival order. Later ones are ignored; one that is
+    read later but arrived earlier is emitted too, and replaces the first."""
     best = None
     for frame in frames:
-        if frame.empty:
-            continue
-        head = frame.sort_values(_ORDER, kind="mergesort").head(1)
-        best = head if best is None else pd.concat([best, head]).sort_values(_ORDER, kind="mergesort").head(1)
-    if best is None:
+        head = frame.sort_values(POSITION, kind="mergesort").head(1)
+        best = head if best is None else pd.concat([best, head]).sort_values(POSITION, kind="mergesort").head(1)
+    if best is None or best.empty:
+        return
+    position = tuple(int(v) for v in best[POSITION].iloc[0])
+    if state.exists and tuple(state.get) <= position:
         return
-    state.update((True,))
-    yield best[["bvid", "partition", "offset", "round_id", "category"]]
+    state.update(position)
+    yield best[["bvid", "partition", "offset", "round_id", "category", "arrived_us"]]
