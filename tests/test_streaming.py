@@ -7,10 +7,11 @@ import os
 import time
 
 import duckdb
+import pandas as pd
 import pytest
 
 from compare import assert_same
-from trendrank.plans import topic_sql
+from trendrank.plans import stream_queries, topic_queries, topic_sql
 from trendrank.session import prepare_session
 from trendrank.sources.tables import TOPIC_SCHEMA
 from trendrank.streaming import jobs
@@ -103,3 +104,14 @@ def test_landing_and_first_seen_across_batches(spark, split_topic, scratch_dir,
     jobs.stream_first_seen(jobs.file_topic_stream(spark, source, max_files_per_trigger=1), first, first + "-ckpt").awaitTermination()
     assert_same(spark.read.schema(TOPIC_SCHEMA).parquet(land), base, topic_sql.DISTINCT_TOPIC_RECORDS)
     assert_same(jobs.read_first_seen(spark, first), base, topic_sql.FIRST_SNAPSHOT_PER_VIDEO)
+
+
+def test_finished_windows_equal_the_batch_windows(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    key = ["category", "window_end"]
+    streamed = stream_queries.windowed_stream_with_watermark(spark, base).toPandas().set_index(key).sort_index()
+    batch = topic_queries.sliding_window_category_scores(spark, base).toPandas().set_index(key).sort_index()
+    newest = streamed.index.get_level_values("window_end").max()
+    batch = batch[batch.index.get_level_values("window_end") <= newest]
+    assert len(streamed) > 0
+    pd.testing.assert_frame_equal(streamed, batch[streamed.columns], check_dtype=False)
