@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendrank.config import SkewSettings
-from trendrank.operators import analytics
+from trendrank.operators import analytics, scoring
 from trendrank.operators.ordered import with_previous
-from trendrank.sources import messages
-from trendrank.sources.tables import TOPIC_SCHEMA
+from trendrank.sources import messages, responses
+from trendrank.sources.tables import LISTING_SCHEMA, TOPIC_SCHEMA
 from trendrank.streaming import jobs
 
 START = datetime(2026, 3, 2)
@@ -23,6 +23,11 @@ def topic(spark, values):
     return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
+def parses(df):
+    """How often the physical plan has the JSON parser run on a row."""
+    return df._jdf.queryExecution().sparkPlan().toString().count("parseJson(")
+
+
 def test_integer_fields_take_whole_numbers_only(spark):
     values = ['"12"', "1.5", "true", "99999999999999999999", "7", "null"]
     rows = messages.decode_messages(topic(spark, [f'{{"bvid":"a","view":{v}}}'.encode() for v in values])).collect()
@@ -36,6 +41,17 @@ def test_anything_but_one_object_is_bad_json(spark, text):
     assert [r.reason for r in messages.quarantine_reasons(raw).collect()] == ["bad_json"]
 
 
+def test_a_message_is_parsed_once_however_often_its_fields_are_used(spark):
+    scores = scoring.decay_factors(topic(spark, [b"{}"]))
+    assert parses(scores) == 1
+
+
+def test_a_listing_is_parsed_once_however_often_its_document_is_used(spark):
+    listings = spark.createDataFrame([], LISTING_SCHEMA)
+    assert parses(responses.successful_responses(listings)) == 1
+    assert parses(responses.all_items(listings)) == 1
+
+
 def test_split_scan_starts_from_a_saved_row_without_a_time(spark):
     rows = [("v", None, -1, 100)] + [("v", START + timedelta(seconds=i), i, 100 + i) for i in range(40)]
     df = spark.createDataFrame(rows, "k string, ts timestamp, n int, x int")
