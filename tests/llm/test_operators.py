@@ -191,6 +191,12 @@ def test_search_skips_blocks_that_cannot_win():
     assert (skipped[0][0] == -1).mean() > 0.4
 
 
+def test_large_inputs_send_each_graph_to_few_blocks_of_queries():
+    assert vector_links.query_blocks(1_200_000, 19, 12) == 10
+    assert vector_links.query_blocks(51_000, 1, 6) == 7  # a small one still keeps all cores busy
+    assert vector_links.query_blocks(0, 1, 6) == 1
+
+
 def test_vector_links_equal_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(150, 24))
