@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trendrank.config import SkewSettings
 from trendrank.operators import analytics, scoring
 from trendrank.operators.ordered import with_previous
+from trendrank.session import prepare_session
 from trendrank.sources import messages, responses
 from trendrank.sources.tables import LISTING_SCHEMA, TOPIC_SCHEMA
 from trendrank.streaming import jobs
@@ -46,6 +47,28 @@ def test_a_message_is_parsed_once_however_often_its_fields_are_used(spark):
     assert parses(scores) == 1
 
 
+def test_a_collection_time_is_parsed_once_however_often_it_is_used(spark):
+    plan = scoring.decay_factors(topic(spark, [b"{}"]))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("try_cast(") == 1
+
+
+def test_faults_in_one_member_leave_the_others(spark):
+    """Made-up members of the wrong type, beside ones that are right."""
+    prepare_session(spark)
+    texts = {
+        '{"view":"12","like":3,"title":"a"}': (None, 3, "a"),
+        '{"view":1,"view":"x","like":3}': (None, 3, None),
+        '{"view":[4],"x":{"like":5},"like":3}': (None, 3, None),
+        '{"view":7,"title":7.50}': (7, None, "7.5"),
+        '{"view":7,"title":{"b": [1, 2]}}': (7, None, '{"b":[1,2]}'),
+        '{"view":7,"title":"{b: 1}"}': (7, None, "{b: 1}"),
+        '{"view":7,"title":true}': (7, None, "true"),
+    }
+    bad = ['{"view":7,"title":"\\x"}', '{"view":7,"x":"\\x"}', '{"view":NaN}', '{"view":7,}', '{"view":7', " "]
+    rows = messages.decode_messages(topic(spark, [t.encode() for t in [*texts, *bad]])).orderBy("offset").collect()
+    assert [(r.view, r.like, r.title) for r in rows] == list(texts.values())
+
+
 def test_a_listing_is_parsed_once_however_often_its_document_is_used(spark):
     listings = spark.createDataFrame([], LISTING_SCHEMA)
     assert parses(responses.successful_responses(listings)) == 1
