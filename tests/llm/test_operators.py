@@ -51,6 +51,14 @@ def test_encoding_equals_tiktoken_and_decodes(spark, docs, tokens):
         assert r.back.decode() == (r.text or "") and r.n_tokens == len(r.token_ids) // 4
 
 
+def test_one_python_step_encodes_and_decodes(docs, tokens):
+    rows = byte_bpe.tokenize(docs, tokens, decoded="back")
+    for r in rows.withColumn("alone", byte_bpe.decode(F.col("token_ids"), tokens)).collect():
+        assert r.back == r.alone == (r.text or "").encode()
+    plan = byte_bpe.encoded_documents(docs, tokens)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_components_of_random_graphs(spark):
     rng = np.random.default_rng(3)
     pairs = [(int(a), int(b)) for a, b in rng.integers(0, 120, (90, 2))] + [(i, i + 1) for i in range(200, 260)]

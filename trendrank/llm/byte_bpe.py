@@ -152,26 +152,50 @@ def encode(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> C
     return packed_ids(F.coalesce(text, F.lit("")))
 
 
+def decoded_bytes(packed: list[bytes], tokens: list[bytes]) -> list[bytes]:
+    import numpy as np
+
+    return [b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist())) for p in packed]
+
+
 def decode(ids: Column, tokens: list[bytes]) -> Column:
     """The bytes that packed token ids stand for; null ids stand for none."""
 
     @F.pandas_udf("binary")
     def token_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import numpy as np
-
-        table = tokens.__getitem__
         for packed in batches:
-            yield pd.Series([b"".join(map(table, np.frombuffer(p, "<u4").tolist())) for p in packed], dtype=object)
+            yield pd.Series(decoded_bytes(packed, tokens), dtype=object)
 
     return token_bytes(F.coalesce(ids, F.lit(b"")))
 
 
-def tokenize(docs: DataFrame, tokens: list[bytes], text: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (packed ids) and ``n_tokens``. Every row stays, whatever
-    its other columns hold; existing columns of these two names are replaced."""
-    return docs.withColumn("token_ids", encode(F.col(text), tokens)).withColumn(
-        "n_tokens", (F.octet_length("token_ids") / 4).cast("long")
-    )
+def encode_and_decode(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """``token_ids`` as :func:`encode` gives them and ``decoded``, the bytes that :func:`decode`
+    makes of them. One Python process per task does both, where the two functions one after
+    the other take two, each with its own vocabulary and rows."""
+    model = sentencepiece_model(tokens)
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def ids_and_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(tokens, model, pattern)
+        for texts in batches:
+            for run in portions(texts):
+                ids = encoder.encode(run)
+                yield pd.DataFrame({"token_ids": ids, "decoded": decoded_bytes(ids, tokens)}, dtype=object)
+
+    return ids_and_bytes(F.coalesce(text, F.lit("")))
+
+
+def tokenize(docs: DataFrame, tokens: list[bytes], text: str = "text", decoded: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` (packed ids) and ``n_tokens``, and the bytes that the ids
+    stand for under the name ``decoded``, if given. Every row stays, whatever its other
+    columns hold; existing columns of these names are replaced."""
+    if decoded is None:
+        rows = docs.withColumn("token_ids", encode(F.col(text), tokens))
+    else:
+        both = encode_and_decode(F.col(text), tokens)
+        rows = docs.withColumns({"token_ids": both["token_ids"], decoded: both["decoded"]})
+    return rows.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def default_vocabulary() -> list[bytes]:
@@ -180,8 +204,7 @@ def default_vocabulary() -> list[bytes]:
 
 def encoded_documents(docs: DataFrame, tokens: list[bytes]) -> DataFrame:
     """Per document: its token count and digests of its ids and of the decoded bytes."""
-    rows = tokenize(docs.select("doc_id", "text"), tokens).select("doc_id", "n_tokens", "token_ids")
-    return rows.withColumn("decoded", decode(F.col("token_ids"), tokens)).select(
+    return tokenize(docs.select("doc_id", "text"), tokens, decoded="decoded").select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
