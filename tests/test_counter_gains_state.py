@@ -70,3 +70,16 @@ def test_gains_hold_in_any_order(arrivals, data):
         want[offset], before = views - before, views
     assert {o: gain for o, (_, gain) in held.items()} == want
     assert titles == {o: f"t{o}" for o in want}
+
+
+def test_a_video_with_many_snapshots_is_handed_on_in_parts():
+    size, frames = 4_000, 6
+    read = (_frame([(n // 1_000, n, 2 * n) for n in range(i * size, (i + 1) * size)]) for i in range(frames))
+    processor = CounterGains()
+    processor.init(_Handle())
+    parts = list(processor.handleInputRows(("v",), read, None))
+    assert max(map(len, parts)) <= 10_000
+    rows = pd.concat(parts)
+    assert [int(s[2]) for s in rows["snapshot"]] == list(range(size * frames))
+    assert [int(g[0]) for g in rows["gains"]] == [0, *[2] * (size * frames - 1)]
+    assert rows["title"].tolist() == [f"t{n}" for n in range(size * frames)]

@@ -34,6 +34,9 @@ FIRST_SEEN_STATE = "arrived_us bigint, partition int, offset bigint"
 _WIDTH = len(SNAPSHOT_NUMBERS)
 _COUNTERS_AT = _WIDTH - len(COUNTERS)
 _DAY_US = 24 * 3600 * 1_000_000
+# Rows of one video that are handed on at once. As objects they take many times the room
+# that they have in an array.
+_ROWS_AT_ONCE = 10_000
 
 
 class CounterGains(StatefulProcessor):
@@ -54,12 +57,20 @@ class CounterGains(StatefulProcessor):
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         # Pandas costs about a millisecond per step and video, so the work is done on arrays.
-        frames = [frame for frame in rows if len(frame)]
-        if not frames:
+        # One video may fill most of a micro-batch: each frame is packed as it comes, and a
+        # text that repeats is kept once.
+        numbers, texts, once = [], {"title": [], "category": []}, {}
+        for frame in rows:
+            if len(frame):
+                numbers.append(np.vstack(frame["snapshot"].to_list()))
+                for name, column in texts.items():
+                    column.append(np.array([once.setdefault(t, t) for t in frame[name]], dtype=object))
+        if not numbers:
             return
-        new = np.vstack([number for frame in frames for number in frame["snapshot"]])
+        new = np.vstack(numbers)
+        del numbers
         # The last place answers for rows that are not of this micro-batch.
-        texts = {c: np.concatenate([*[frame[c].to_numpy(dtype=object) for frame in frames], [None]]) for c in ("title", "category")}
+        texts = {name: np.concatenate([*column, [None]]) for name, column in texts.items()}
         known = list(self.slices.get()[0]) if self.slices.exists() else []
         touched = set((new[:, 0] // _DAY_US).tolist())
         everything = sorted(touched.union(known))
@@ -69,6 +80,7 @@ class CounterGains(StatefulProcessor):
 
         merged = np.vstack([old, new])
         source = np.concatenate([np.full(len(old), -1), np.arange(len(new))])
+        del old, new
         order = np.lexsort((merged[:, 2], merged[:, 1], merged[:, 0]))
         merged, source = merged[order], source[order]
         copy = np.zeros(len(merged), dtype=bool)
@@ -85,21 +97,23 @@ class CounterGains(StatefulProcessor):
         if len(everything) > len(known):
             self.slices.update((everything,))
 
-        emitted = np.flatnonzero(fresh | after_fresh)
-        current, previous = merged[emitted], merged[emitted - 1]
-        if emitted[0] == 0:
-            previous[0, :3], previous[0, 3:] = NOTHING, 0
-        yield pd.DataFrame(
-            {
-                "bvid": [key[0]] * len(emitted),
-                "title": texts["title"][source[emitted]],
-                "category": texts["category"][source[emitted]],
-                "snapshot": list(current),
-                "gains": list(current[:, _COUNTERS_AT:] - previous[:, _COUNTERS_AT:]),
-                "measured_from": list(previous[:, :3]),
-                "correction": ~fresh[emitted],
-            }
-        )
+        every = np.flatnonzero(fresh | after_fresh)
+        for start in range(0, len(every), _ROWS_AT_ONCE):
+            emitted = every[start : start + _ROWS_AT_ONCE]
+            current, previous = merged[emitted], merged[emitted - 1]
+            if emitted[0] == 0:
+                previous[0, :3], previous[0, 3:] = NOTHING, 0
+            yield pd.DataFrame(
+                {
+                    "bvid": [key[0]] * len(emitted),
+                    "title": texts["title"][source[emitted]],
+                    "category": texts["category"][source[emitted]],
+                    "snapshot": list(current),
+                    "gains": list(current[:, _COUNTERS_AT:] - previous[:, _COUNTERS_AT:]),
+                    "measured_from": list(previous[:, :3]),
+                    "correction": ~fresh[emitted],
+                }
+            )
 
     def close(self) -> None:
         pass
