@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from trendrank.operators import scoring
+from trendrank.operators import replay, scoring
 from trendrank.plans import jobs, topic_sql
 from trendrank.session import prepare_session
 from trendrank.sources import tables
@@ -124,6 +124,15 @@ def test_latest_round_scores_carry_over_batches(spark, scratch_dir):
     assert top[0].base_score == 2 * top[1].base_score > 0
 
 
+def test_latest_round_batch_is_decoded_once(spark, data_root, scratch_dir, monkeypatch):
+    calls = []
+    decode = replay.decode
+    monkeypatch.setattr(replay, "decode", lambda *args, **kwargs: calls.append(1) or decode(*args, **kwargs))
+    prepare_session(spark)
+    latest_round_writer(scratch_dir)(tables.snapshot_messages(spark, os.path.join(data_root, "sf0.001")), 0)
+    assert len(calls) == 1
+
+
 def test_ingest_skips_processed_passes(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.001")
     prepare_session(spark)

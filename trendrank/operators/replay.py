@@ -84,14 +84,21 @@ def replay_trigger_batches(
     return reports.category_leaderboard(scored, group=BATCH).select("batch_start", *reports.CATEGORY_REPORT_COLUMNS)
 
 
-def batch_audit(raw: DataFrame, trigger_seconds: int = 60, settings: ScoringSettings = DEFAULT_SCORING) -> DataFrame:
+def batch_audit(
+    raw: DataFrame,
+    trigger_seconds: int = 60,
+    settings: ScoringSettings = DEFAULT_SCORING,
+    recs: DataFrame | None = None,
+) -> DataFrame:
     """One row per batch holding any record (junk included): size, collection-time range of
-    its decoded records, the chosen round, rows of that round, and the outcome."""
+    its decoded records, the chosen round, rows of that round, and the outcome. ``recs`` is
+    :func:`batched_records` of ``raw``, where a caller has already stored it."""
     everything = distinct_records(raw.select("topic", "partition", "offset", "timestamp"))
     sizes = everything.groupBy(batch_start(F.col("timestamp"), trigger_seconds).alias("batch_start")).agg(
         F.count(F.lit(1)).alias("input_rows")
     )
-    recs = materialize(batched_records(raw, trigger_seconds))
+    if recs is None:
+        recs = materialize(batched_records(raw, trigger_seconds))
     spans = recs.groupBy("batch_start").agg(F.min("collect_ts").alias("min_collect_ts"), F.max("collect_ts").alias("max_collect_ts"))
     candidates = eligible(recs, trigger_seconds, settings)
     chosen = chosen_rounds(candidates)

@@ -248,7 +248,9 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
         try:
             start = replay.batch_start(F.col("timestamp"), trigger_seconds)
             newest = rows.agg(F.max(start)).first()[0]
-            processed = replay.processed_rows(replay.batched_records(rows, trigger_seconds), trigger_seconds, settings).persist()
+            # Decoding is the main cost, and both the scores and the audit need every record.
+            recs = replay.batched_records(rows, trigger_seconds).persist()
+            processed = replay.processed_rows(recs, trigger_seconds, settings).persist()
             seen = before(spark, "last_seen", batch_id)
             if seen is not None:
                 mine = processed.select(F.col("bvid").alias("mine")).distinct()
@@ -259,13 +261,14 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
             store(board.select("batch_start", *reports.CATEGORY_REPORT_COLUMNS), "category_reports")
             top = reports.top_videos(scored, settings.top_n, group=replay.BATCH, nulls_first=True)
             store(top.select("batch_start", *reports.TOP_VIDEO_COLUMNS), "top_videos")
-            store(replay.batch_audit(rows, trigger_seconds, settings), "audit")
+            store(replay.batch_audit(rows, trigger_seconds, settings, recs), "audit")
             closed = processed.filter(F.col("batch_start") < F.lit(newest))
             last = F.max_by(F.struct(*[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTERS]), F.struct(*ARRIVAL_ORDER)).alias("last")
             store(closed.groupBy("bvid").agg(last).select("bvid", "last.*"), "last_seen")
             store(rows.filter(start == F.lit(newest)), "held")
             scored.unpersist()
             processed.unpersist()
+            recs.unpersist()
         finally:
             rows.unpersist()
 
