@@ -124,12 +124,13 @@ def test_latest_round_scores_carry_over_batches(spark, scratch_dir):
     assert top[0].base_score == 2 * top[1].base_score > 0
 
 
-def test_latest_round_batch_is_decoded_once(spark, data_root, scratch_dir, monkeypatch):
+def test_latest_round_batch_is_decoded_once(spark, scratch_dir, monkeypatch):
     calls = []
     decode = replay.decode
     monkeypatch.setattr(replay, "decode", lambda *args, **kwargs: calls.append(1) or decode(*args, **kwargs))
     prepare_session(spark)
-    latest_round_writer(scratch_dir)(tables.snapshot_messages(spark, os.path.join(data_root, "sf0.001")), 0)
+    row = (None, b'{"category": "c", "round_id": 1}', "topic", 0, 1, datetime(2024, 5, 1), 0)
+    latest_round_writer(scratch_dir)(spark.createDataFrame([row], tables.TOPIC_SCHEMA), 0)
     assert len(calls) == 1
 
 
