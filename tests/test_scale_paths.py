@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from compare import assert_same
 from trendrank.config import COUNTERS, SkewSettings
-from trendrank.operators import analytics, ingest, reports, scoring
+from trendrank.operators import analytics, ingest, repair, reports, scoring
 from trendrank.plans import topic_sql
 from trendrank.session import prepare_session
-from trendrank.sources import messages, tables
+from trendrank.sources import messages, responses, tables
 
 # Split any key with more than 30 rows into slices of about 10 rows.
 TINY = SkewSettings(hot_rows=30, slice_rows=10, max_hot_keys=100)
@@ -98,3 +98,10 @@ def test_batch_plans_stay_on_jvm_and_prune(spark, data_root):
     decay = _plan(scoring.decay_factors(raw))
     assert "ReadSchema" in decay and "timestampType" not in decay.split("ReadSchema")[1].split("\n")[0]
     assert "WindowGroupLimit" in _plan(reports.top_videos(scoring.scored_snapshots(raw), 3))
+
+
+def test_aliases_are_read_only_for_items_without_engagement(spark, data_root):
+    prepare_session(spark)
+    items = responses.listing_items(tables.listing_responses(spark, os.path.join(data_root, "odd")))
+    filled = repair.apply_aliases(repair.with_stat_counters(items)).select("counters")
+    assert "THEN zip_with(" in filled._jdf.queryExecution().optimizedPlan().toString()
