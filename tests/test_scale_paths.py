@@ -105,3 +105,8 @@ def test_aliases_are_read_only_for_items_without_engagement(spark, data_root):
     items = responses.listing_items(tables.listing_responses(spark, os.path.join(data_root, "odd")))
     filled = repair.apply_aliases(repair.with_stat_counters(items)).select("counters")
     assert "THEN zip_with(" in filled._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_records_with_repeated_bytes_are_decoded(spark, data_root):
+    plan = analytics.producer_retries(_topic(spark, data_root))._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.index("from_json(") < plan.index("LeftSemi")

@@ -14,7 +14,7 @@ from trendrank.config import COUNTERS, DEFAULT_SKEW, MARKER_CATEGORY, SkewSettin
 from trendrank.functions.scoring import raw_delta_sum
 from trendrank.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date, utc_hour
 from trendrank.operators.ordered import null_safe_key, with_carried, with_previous
-from trendrank.sources.messages import ARRIVAL_ORDER, decode, distinct_records, is_snapshot
+from trendrank.sources.messages import ARRIVAL_ORDER, decode, distinct_records, has_value, is_snapshot
 from trendrank.sources.responses import ranked_items
 
 
@@ -139,8 +139,15 @@ def late_arrivals(records: DataFrame, lag_hours: int = 1, retention_hours: int =
 
 
 def producer_retries(raw: DataFrame) -> DataFrame:
-    """Groups of distinct records whose value bytes are equal, with the first one by arrival."""
-    decoded = distinct_records(decode(raw, keep=("topic", "partition", "offset", "timestamp", "value")))
+    """Groups of distinct records whose value bytes are equal, with the first one by arrival.
+
+    Few values occur more than once: their hashes are found first, and only records with such
+    a hash are decoded and compared byte by byte."""
+    hashed = raw.filter(has_value(F.col("value"))).withColumn("_hash", F.xxhash64("value"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
+    # Only the few hashes are held in memory, so the records need no sorting.
+    suspects = hashed.join(repeated.select("_hash").hint("shuffle_hash"), "_hash", "left_semi")
+    decoded = distinct_records(decode(suspects, keep=("topic", "partition", "offset", "timestamp", "value")))
     return (
         decoded.groupBy("value")
         .agg(
