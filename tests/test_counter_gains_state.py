@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from trendrank.streaming import state_functions
 from trendrank.streaming.state_functions import NOTHING, SNAPSHOT_NUMBERS, CounterGains
 
 HOUR_US = 3600 * 1_000_000
@@ -83,3 +86,22 @@ def test_a_video_with_many_snapshots_is_handed_on_in_parts():
     assert [int(s[2]) for s in rows["snapshot"]] == list(range(size * frames))
     assert [int(g[0]) for g in rows["gains"]] == [0, *[2] * (size * frames - 1)]
     assert rows["title"].tolist() == [f"t{n}" for n in range(size * frames)]
+
+
+def test_a_video_that_fills_a_micro_batch_is_not_held_whole(monkeypatch):
+    monkeypatch.setattr(state_functions, "_ROWS_IN_MEMORY", 2_000, raising=False)
+    monkeypatch.setattr(state_functions, "_ROWS_AT_ONCE", 1_000)
+    days, a_day = 50, 2_000
+    # Each frame holds every day, and views rise by one from snapshot to snapshot.
+    frames = (_frame([(24 * d, n, d * a_day + n + 1) for d in range(days) for n in range(i, i + 20)]) for i in range(0, a_day, 20))
+    processor = CounterGains()
+    processor.init(_Handle())
+    processor.packed.updateValue = lambda day, value: None
+    tracemalloc.start()
+    try:
+        gains = [g[0] for frame in processor.handleInputRows(("v",), frames, None) for g in frame["gains"]]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert gains == [1] * days * a_day
+    assert peak < days * a_day * len(SNAPSHOT_NUMBERS) * 8
