@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trendrank.config import SkewSettings
-from trendrank.operators import analytics, scoring
+from trendrank.operators import analytics, replay, scoring
 from trendrank.operators.ordered import with_previous
 from trendrank.session import prepare_session
 from trendrank.sources import messages, responses
@@ -47,6 +47,11 @@ def test_a_message_is_parsed_once_however_often_its_fields_are_used(spark):
     assert parses(scores) == 1
 
 
+def test_records_known_to_be_distinct_are_not_compared(spark):
+    plan = replay.batched_records(topic(spark, [b"{}"]), copies=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_a_collection_time_is_parsed_once_however_often_it_is_used(spark):
     plan = scoring.decay_factors(topic(spark, [b"{}"]))._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("try_cast(") == 1

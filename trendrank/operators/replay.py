@@ -28,10 +28,11 @@ def _batch_end(trigger_seconds: int) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col("batch_start")) + F.lit(trigger_seconds * MICROS_PER_SECOND))
 
 
-def batched_records(raw: DataFrame, trigger_seconds: int = 60) -> DataFrame:
-    """Decoded distinct records with their batch start and parsed collection time."""
+def batched_records(raw: DataFrame, trigger_seconds: int = 60, copies: bool = True) -> DataFrame:
+    """Decoded distinct records with their batch start and parsed collection time. Without
+    ``copies``, ``raw`` is known to hold each record once."""
     recs = with_collect_ts(decode(raw, keep=("topic", "partition", "offset", "timestamp")))
-    recs = distinct_records(recs).drop("topic")
+    recs = (distinct_records(recs) if copies else recs).drop("topic")
     return recs.withColumn("batch_start", batch_start(F.col("timestamp"), trigger_seconds))
 
 
@@ -55,7 +56,8 @@ def processed_rows(recs: DataFrame, trigger_seconds: int = 60, settings: Scoring
     """The rows of :func:`batched_records` that are scored: each batch's highest round."""
     candidates = eligible(recs, trigger_seconds, settings)
     chosen = chosen_rounds(candidates).filter(F.col("chosen_round").isNotNull())
-    return candidates.join(chosen, "batch_start").filter(F.col("round_id") == F.col("chosen_round"))
+    # One row per interval of time, however many records there are.
+    return candidates.join(F.broadcast(chosen), "batch_start").filter(F.col("round_id") == F.col("chosen_round"))
 
 
 def scored_batches(
@@ -64,10 +66,12 @@ def scored_batches(
     settings: ScoringSettings = DEFAULT_SCORING,
     skew: SkewSettings = DEFAULT_SKEW,
     baseline: DataFrame | None = None,
+    stage: bool = True,
 ) -> DataFrame:
     """Processed rows with their gains and scores, aged until their batch's end. Gains carry
-    across batches, and on from ``baseline`` (last-seen counters per ``bvid``) if given."""
-    deltas = scoring.with_deltas(rows, baseline, skew)
+    across batches, and on from ``baseline`` (last-seen counters per ``bvid``) if given.
+    ``stage=False`` is for rows that are already stored."""
+    deltas = scoring.with_deltas(rows, baseline, skew, stage)
     return scoring.with_scores(deltas, settings, as_of=_batch_end(trigger_seconds))
 
 
@@ -89,11 +93,13 @@ def batch_audit(
     trigger_seconds: int = 60,
     settings: ScoringSettings = DEFAULT_SCORING,
     recs: DataFrame | None = None,
+    copies: bool = True,
 ) -> DataFrame:
     """One row per batch holding any record (junk included): size, collection-time range of
     its decoded records, the chosen round, rows of that round, and the outcome. ``recs`` is
     :func:`batched_records` of ``raw``, where a caller has already stored it."""
-    everything = distinct_records(raw.select("topic", "partition", "offset", "timestamp"))
+    everything = raw.select("topic", "partition", "offset", "timestamp")
+    everything = distinct_records(everything) if copies else everything
     sizes = everything.groupBy(batch_start(F.col("timestamp"), trigger_seconds).alias("batch_start")).agg(
         F.count(F.lit(1)).alias("input_rows")
     )

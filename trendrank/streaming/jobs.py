@@ -219,7 +219,7 @@ def read_round_reports(spark: SparkSession, out_dir: str, name: str = "round_cat
 def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORING, trigger_seconds: int = 60):
     """A ``foreachBatch`` function with the scorer's original policy: of each trigger
     interval only the highest round is scored, and only its rows update the last-seen
-    counters (:mod:`trendrank.operators.replay`).
+    counters (:mod:`trendrank.operators.replay`). Micro-batches hold each record once.
 
     Intervals are fixed by arrival time, so results do not depend on how rows fall into
     micro-batches. The newest interval may go on in the next micro-batch: it is reported,
@@ -248,20 +248,21 @@ def latest_round_writer(out_dir: str, settings: ScoringSettings = DEFAULT_SCORIN
         try:
             start = replay.batch_start(F.col("timestamp"), trigger_seconds)
             newest = rows.agg(F.max(start)).first()[0]
-            # Decoding is the main cost, and both the scores and the audit need every record.
-            recs = replay.batched_records(rows, trigger_seconds).persist()
+            # Decoding is the main cost, and both the scores and the audit need every record. The
+            # stream holds each record once, and held ones are not read again.
+            recs = replay.batched_records(rows, trigger_seconds, copies=False).persist()
             processed = replay.processed_rows(recs, trigger_seconds, settings).persist()
             seen = before(spark, "last_seen", batch_id)
             if seen is not None:
                 mine = processed.select(F.col("bvid").alias("mine")).distinct()
                 seen = seen.join(mine, F.col("bvid").eqNullSafe(F.col("mine")), "left_semi")
                 seen = seen.groupBy("bvid").agg(F.max_by(F.struct(*COUNTERS), "batch_id").alias("last")).select("bvid", "last.*")
-            scored = replay.scored_batches(processed, trigger_seconds, settings, baseline=seen).persist()
+            scored = replay.scored_batches(processed, trigger_seconds, settings, baseline=seen, stage=False).persist()
             board = reports.category_leaderboard(scored, group=replay.BATCH)
             store(board.select("batch_start", *reports.CATEGORY_REPORT_COLUMNS), "category_reports")
             top = reports.top_videos(scored, settings.top_n, group=replay.BATCH, nulls_first=True)
             store(top.select("batch_start", *reports.TOP_VIDEO_COLUMNS), "top_videos")
-            store(replay.batch_audit(rows, trigger_seconds, settings, recs), "audit")
+            store(replay.batch_audit(rows, trigger_seconds, settings, recs, copies=False), "audit")
             closed = processed.filter(F.col("batch_start") < F.lit(newest))
             last = F.max_by(F.struct(*[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTERS]), F.struct(*ARRIVAL_ORDER)).alias("last")
             store(closed.groupBy("bvid").agg(last).select("bvid", "last.*"), "last_seen")
